@@ -27,24 +27,26 @@ from tillyield.span import DEFAULT_SPAN, TradingSpan
 HEADER_COLUMNS = ("store_id", "member_id", "order_ts", "uploaded_at", "channel")
 
 
-def current_headers(orders: DataFrame, with_upload_count: bool = False) -> DataFrame:
+def current_headers(
+    orders: DataFrame, columns=("store_id", "member_id", "order_ts"), with_upload_count: bool = False
+) -> DataFrame:
     """One row per ``order_id``: the header version with the latest ``uploaded_at``.
 
     Rows equal in (order_id, uploaded_at) are identical copies, so the
-    choice among them does not matter.  ``max_by`` aggregates map-side, so
-    re-uploads are folded before the shuffle.  Adds ``order_date`` and
+    choice among them does not matter.  Each column is taken with its own
+    ``max_by``, which keeps fixed-width columns in a hash aggregate that
+    folds re-uploads map-side, before the shuffle.  Adds ``order_date`` and
     ``is_member``; with ``with_upload_count`` also the number of distinct
     upload times of the receipt.
     """
-    aggs = [F.max_by(F.struct(*HEADER_COLUMNS), "uploaded_at").alias("h")]
+    columns = [c for c in columns if c != "uploaded_at"]
+    aggs = [F.max_by(c, "uploaded_at").alias(c) for c in columns]
+    aggs.append(F.max("uploaded_at").alias("uploaded_at"))
     if with_upload_count:
         aggs.append(F.count_distinct("uploaded_at").alias("upload_count"))
-    latest = orders.groupBy("order_id").agg(*aggs)
-    cols = [F.col("order_id")] + [F.col(f"h.{c}").alias(c) for c in HEADER_COLUMNS]
-    if with_upload_count:
-        cols.append(F.col("upload_count"))
     return (
-        latest.select(*cols)
+        orders.groupBy("order_id")
+        .agg(*aggs)
         .withColumn("order_date", to_date("order_ts"))
         .withColumn("is_member", F.col("member_id").isNotNull())
     )
