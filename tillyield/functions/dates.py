@@ -34,3 +34,15 @@ def period_bounds(day) -> Column:
         F.date_sub(day, 1).alias("prev_day"),
         prev_month_same_day(day).alias("prev_month_same_day"),
     )
+
+
+def shift_month_clamped(day, months: int = -1):
+    """A Python date moved by whole months, clamped to the target month's end."""
+    import calendar
+    import datetime as dt
+
+    index = day.year * 12 + (day.month - 1) + months
+    year, month = divmod(index, 12)
+    month += 1
+    last = calendar.monthrange(year, month)[1]
+    return dt.date(year, month, min(day.day, last))

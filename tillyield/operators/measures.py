@@ -50,19 +50,19 @@ def base_measures(sales: DataFrame, by: Sequence[str] = (), amounts: Sequence[st
     per_sku = sales.groupBy(*_unique(by + ["order_id", "product_id"])).agg(
         *[F.sum(a).alias(a) for a in amounts],
         F.sum("quantity").alias("units"),
-        F.max(F.col("is_member").cast("int")).alias("is_member"),
+        F.max(F.col("is_member").cast("int")).alias("_member"),
     )
     per_order = per_sku.groupBy(*_unique(by + ["order_id"])).agg(
         *[F.sum(a).alias(a) for a in amounts],
         F.sum("units").alias("units"),
-        F.max("is_member").alias("is_member"),
+        F.max("_member").alias("_member"),
         F.count(F.lit(1)).alias("skus"),
     )
     return per_order.groupBy(*by).agg(
         *[F.sum(a).cast(MONEY_SUM).alias(a) for a in amounts],
         F.sum("units").cast(UNITS_SUM).alias("units"),
         F.count(F.lit(1)).alias("order_count"),
-        F.coalesce(F.sum("is_member"), F.lit(0)).cast("bigint").alias("member_order_count"),
+        F.coalesce(F.sum("_member"), F.lit(0)).cast("bigint").alias("member_order_count"),
         F.coalesce(F.sum("skus"), F.lit(0)).cast("bigint").alias("order_sku_count"),
     )
 
