@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillyield.functions.ratios import safe_ratio
+from tillyield.sources.storage import ensure_checkpoint_dir
 
 # Cumulative-share cuts of the ABC classes: below 80% before the item is
 # A, below 95% is B, the rest C.
@@ -100,35 +101,45 @@ def bottom_n(df: DataFrame, order: Sequence[Column], n: int) -> DataFrame:
     return limited.withColumn("position", F.row_number().over(Window.orderBy(*order)))
 
 
-def ordered_positions(df: DataFrame, order: Sequence[Column], partitions: int | None = None) -> DataFrame:
+def ordered_positions(
+    df: DataFrame, order: Sequence[Column], partitions: int | None = None, with_total: bool = False
+) -> DataFrame:
     """Add ``position`` (1..n) by a total ordering, computed across many tasks.
 
     Rows are range-partitioned by the ordering and sorted within each
     partition; a row's position is its index in the partition plus the row
-    count of all earlier partitions.  Only one count per partition (a
-    handful of rows) is collected into a broadcast table, so no task ever
-    holds more than its own range.  ``order`` must be a total order (end
-    with a unique key) for positions to be deterministic.
+    count of all earlier partitions.  Only one count per partition is
+    gathered into a broadcast table, whose size is bounded by the number of
+    partitions, so no task ever holds more than its own range.  ``order``
+    must be a total order (end with a unique key) for positions to be
+    deterministic.  ``with_total`` also adds ``total_rows``.
+
+    Range bounds come from a sample whose rows depend on upstream task
+    order, so the ranged rows are checkpointed to the shared checkpoint
+    folder: the counts and the positions then read the same partitions,
+    and a lost executor cannot re-draw the bounds.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ensure_checkpoint_dir(spark)
     ranged = (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_mono", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
     )
     local = F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), 33)
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
         "_part",
-        F.coalesce(
-            F.sum("_rows").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_offset"),
+        F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"),
+        F.sum("_rows").over(Window.partitionBy()).alias("total_rows"),
     )
-    return (
+    out = (
         ranged.join(F.broadcast(offsets), "_part")
         .withColumn("position", F.col("_offset") + local + 1)
         .drop("_part", "_mono", "_offset")
     )
+    return out if with_total else out.drop("total_rows")

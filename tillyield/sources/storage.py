@@ -35,3 +35,21 @@ def require_unique_key(df: DataFrame, key: str, table: str) -> None:
         raise ValueError(f"{table}: {row['nulls']} rows with NULL {key}")
     if row["rows"] != row["keys"]:
         raise ValueError(f"{table}: {row['rows'] - row['keys']} repeated {key} values")
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The checkpoint folder of the session's SparkContext.
+
+    Uses the context's folder when set, else the ``spark.checkpoint.dir``
+    setting; a job that needs a checkpoint fails clearly when neither is
+    configured rather than writing to a machine-local folder.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured:
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
+    sc.setCheckpointDir(configured)
+    return sc.getCheckpointDir()
