@@ -95,11 +95,28 @@ def sales_lines(
     category.  NULL discounts count as 0.00, returns keep their negative
     amounts, and ``net_revenue = list_amount - promo - member discount``.
     """
+    return sales_from_current(
+        current_headers(orders), distinct_lines(lines), products, stores, span, non_sale_keywords
+    )
+
+
+def sales_from_current(
+    headers: DataFrame,
+    lines: DataFrame,
+    products: DataFrame,
+    stores: DataFrame,
+    span: TradingSpan = DEFAULT_SPAN,
+    non_sale_keywords=None,
+) -> DataFrame:
+    """The sales fact from headers already reduced to their current version and distinct lines."""
     zero = F.lit(0).cast(MONEY)
     promo = F.coalesce(F.col("promo_discount"), zero)
     member = F.coalesce(F.col("member_discount"), zero)
+    dated = headers.select("order_id", "store_id", "member_id", "order_date", "is_member").where(
+        F.col("order_date").between(F.lit(span.start), F.lit(span.end))
+    )
     fact = (
-        dated_lines(orders, lines, span)
+        lines.join(dated, "order_id", "inner")
         .join(product_flags(products, non_sale_keywords), "product_id", "left")
         .where(~F.coalesce(F.col("is_non_sale"), F.lit(False)))
         .join(store_regions(stores), "store_id", "left")
