@@ -107,12 +107,18 @@ def sales_from_current(
     stores: DataFrame,
     span: TradingSpan = DEFAULT_SPAN,
     non_sale_keywords=None,
+    header_columns=(),
 ) -> DataFrame:
-    """The sales fact from headers already reduced to their current version and distinct lines."""
+    """The sales fact from headers already reduced to their current version and distinct lines.
+
+    ``header_columns`` names further header columns (the channel, say) to
+    carry onto every line, after the standard columns.
+    """
     zero = F.lit(0).cast(MONEY)
     promo = F.coalesce(F.col("promo_discount"), zero)
     member = F.coalesce(F.col("member_discount"), zero)
-    dated = headers.select("order_id", "store_id", "member_id", "order_date", "is_member").where(
+    extras = list(header_columns)
+    dated = headers.select("order_id", "store_id", "member_id", "order_date", "is_member", *extras).where(
         F.col("order_date").between(F.lit(span.start), F.lit(span.end))
     )
     fact = (
@@ -137,6 +143,7 @@ def sales_from_current(
         member.alias("member_discount"),
         (promo + member).alias("total_discount"),
         (F.col("list_amount") - (promo + member)).alias("net_revenue"),
+        *extras,
     )
 
 
