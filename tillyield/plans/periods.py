@@ -208,6 +208,92 @@ def weekday_profile(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def holiday_uplift(spark: SparkSession, folder: str) -> DataFrame:
+    """Holiday against ordinary days per store: average net revenue, its uplift and the discount rates.
+
+    Days are calendar days since the store opened (idle days count 0), as
+    in the weekday profile; the calendar says which are holidays.  Days the
+    calendar lacks are in neither group.  ``uplift`` is the holiday average
+    over the ordinary average, minus one.
+    """
+    t = RetailTables(spark, folder)
+    trading = t.sales.select("store_id").distinct()
+    stores = t.stores.select("store_id", "open_date").join(trading, "store_id")
+    kinds = t.dates.select("cal_date", "is_holiday")
+    grid = (
+        store_days(t)
+        .join(stores, "store_id")
+        .where(F.col("cal_date") >= F.col("open_date"))
+        .join(kinds, "cal_date")
+    )
+
+    def part(flag):
+        pick = F.col("is_holiday") == F.lit(flag)
+        return (
+            F.count_if(pick).alias(("holiday" if flag else "ordinary") + "_days"),
+            F.sum(F.when(pick, F.col("net_revenue"))).alias(("h" if flag else "o") + "_net"),
+            F.sum(F.when(pick, F.col("total_discount"))).alias(("h" if flag else "o") + "_disc"),
+            F.sum(F.when(pick, F.col("list_amount"))).alias(("h" if flag else "o") + "_la"),
+        )
+
+    per_store = grid.groupBy("store_id").agg(*part(True), *part(False))
+    holiday_avg = safe_ratio("h_net", "holiday_days")
+    ordinary_avg = safe_ratio("o_net", "ordinary_days")
+    return stores.select("store_id").join(per_store, "store_id", "left").select(
+        "store_id",
+        F.coalesce("holiday_days", F.lit(0)).cast("bigint").alias("holiday_days"),
+        F.coalesce("ordinary_days", F.lit(0)).cast("bigint").alias("ordinary_days"),
+        holiday_avg.alias("holiday_avg_net"),
+        ordinary_avg.alias("ordinary_avg_net"),
+        F.try_subtract(F.try_divide(holiday_avg, F.when(ordinary_avg != 0, ordinary_avg)), F.lit(1.0)).alias("uplift"),
+        safe_ratio("h_disc", "h_la").alias("holiday_discount_rate"),
+        safe_ratio("o_disc", "o_la").alias("ordinary_discount_rate"),
+    )
+
+
+def category_month_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Each category's share of a month's net revenue and its change from the previous month.
+
+    Shows how the category structure drifts over the span.  The previous
+    month's share is NULL when the category sold nothing then or the month
+    is the first; the NULL category is its own group.  The self-join runs
+    over one row per category and month.
+    """
+    sales = RetailTables(spark, folder).sales.withColumn("month_start", month_start("order_date"))
+    cells = sales.groupBy("category_id", "month_start").agg(
+        F.sum("net_revenue").cast(MONEY_SUM).alias("net_revenue")
+    )
+    month_net = F.sum("net_revenue").over(Window.partitionBy("month_start"))
+    shares = cells.select(
+        "category_id",
+        "month_start",
+        "net_revenue",
+        month_net.cast(MONEY_SUM).alias("month_net"),
+        F.try_divide(F.col("net_revenue").cast("double"), F.when(month_net != 0, month_net).cast("double")).alias(
+            "revenue_share"
+        ),
+    )
+    prior = shares.select(
+        F.col("category_id").alias("_category"),
+        F.add_months("month_start", 1).alias("_month"),
+        F.col("revenue_share").alias("prior_share"),
+    )
+    joined = shares.join(
+        prior,
+        F.col("category_id").eqNullSafe(F.col("_category")) & (F.col("month_start") == F.col("_month")),
+        "left",
+    )
+    return joined.select(
+        "month_start",
+        "category_id",
+        "net_revenue",
+        "month_net",
+        "revenue_share",
+        "prior_share",
+        (F.col("revenue_share") - F.col("prior_share")).alias("share_change"),
+    )
+
+
 def returns_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Returned lines, units and amounts per store and month, and their share of gross sales."""
     sales = RetailTables(spark, folder).sales.withColumn("month_start", month_start("order_date"))
@@ -365,3 +451,32 @@ j AS (SELECT r.region_name, m.month_start, s.discount_rate FROM r CROSS JOIN m
       LEFT JOIN s ON s.region_name = r.region_name AND s.month_start = m.month_start)
 SELECT *, lag(discount_rate) OVER (PARTITION BY region_name ORDER BY month_start) AS prev_discount_rate,
        discount_rate - lag(discount_rate) OVER (PARTITION BY region_name ORDER BY month_start) AS rate_change FROM j"""
+
+HOLIDAY_UPLIFT_SQL = f"""{_W}, {_GRID},
+st AS (SELECT store_id, open_date FROM dim_store WHERE store_id IN (SELECT store_id FROM sales)),
+h AS (SELECT g.store_id,
+             count(*) FILTER (WHERE d.is_holiday) AS hd, count(*) FILTER (WHERE NOT d.is_holiday) AS od,
+             sum(net_revenue) FILTER (WHERE d.is_holiday) AS hn, sum(net_revenue) FILTER (WHERE NOT d.is_holiday) AS onet,
+             sum(total_discount) FILTER (WHERE d.is_holiday) AS hdisc, sum(list_amount) FILTER (WHERE d.is_holiday) AS hla,
+             sum(total_discount) FILTER (WHERE NOT d.is_holiday) AS odisc,
+             sum(list_amount) FILTER (WHERE NOT d.is_holiday) AS ola
+      FROM grid g JOIN st ON st.store_id = g.store_id JOIN dim_date d ON d.cal_date = g.cal_date
+      WHERE g.cal_date >= st.open_date GROUP BY g.store_id),
+a AS (SELECT st.store_id, CAST(coalesce(hd, 0) AS BIGINT) AS holiday_days, CAST(coalesce(od, 0) AS BIGINT) AS ordinary_days,
+             {ratio('hn', 'hd')} AS holiday_avg_net, {ratio('onet', 'od')} AS ordinary_avg_net,
+             {ratio('hdisc', 'hla')} AS holiday_discount_rate, {ratio('odisc', 'ola')} AS ordinary_discount_rate
+      FROM st LEFT JOIN h USING (store_id))
+SELECT store_id, holiday_days, ordinary_days, holiday_avg_net, ordinary_avg_net,
+       holiday_avg_net / NULLIF(ordinary_avg_net, 0) - 1 AS uplift, holiday_discount_rate, ordinary_discount_rate
+FROM a"""
+
+CATEGORY_MONTH_MIX_SQL = f"""{_W},
+c AS (SELECT category_id, date_trunc('month', order_date)::DATE AS month_start,
+             CAST(sum(net_revenue) AS DECIMAL(38,2)) AS net_revenue FROM sales GROUP BY ALL),
+s AS (SELECT *, CAST(sum(net_revenue) OVER (PARTITION BY month_start) AS DECIMAL(38,2)) AS month_net,
+             CAST(net_revenue AS DOUBLE) / NULLIF(CAST(sum(net_revenue) OVER (PARTITION BY month_start) AS DOUBLE), 0)
+               AS revenue_share FROM c)
+SELECT s.month_start, s.category_id, s.net_revenue, s.month_net, s.revenue_share, p.revenue_share AS prior_share,
+       s.revenue_share - p.revenue_share AS share_change
+FROM s LEFT JOIN s p ON p.category_id IS NOT DISTINCT FROM s.category_id
+                    AND p.month_start + INTERVAL 1 MONTH = s.month_start"""
