@@ -13,7 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillyield.llm.tables import read_table
+from tillyield.llm.tables import read_table, small_side
+from tillyield.sources.storage import ensure_checkpoint_dir
 
 WINDOW = 10
 BROADCAST_ROWS = 1_000_000  # a lookup table of at most this many rows (about 200 MB) is broadcast
@@ -124,7 +125,9 @@ def remove_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW)
 
     Documents without words, with NULL text or a NULL id are clean and stay.
     """
-    return docs.join(passage_hits(docs, items, window).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    ensure_checkpoint_dir(docs.sparkSession)
+    found = passage_hits(docs, items, window).select("doc_id").distinct().checkpoint()
+    return docs.join(small_side(found), "doc_id", "left_anti").select(docs.columns)
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillyield.llm.components import connected_components
-from tillyield.llm.tables import read_table
+from tillyield.llm.tables import read_table, small_side
 from tillyield.sources.storage import ensure_checkpoint_dir
 
 SEED = 42
@@ -146,6 +146,13 @@ def near_duplicates(
     return marks.join(labelled, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
 
 
+def keep_one_of_each_group(docs: DataFrame, words: int = 3, distance: int = 3) -> DataFrame:
+    """The documents without near duplicates of one with a smaller id; rows with a NULL id stay."""
+    groups = near_duplicates(docs, words, distance)
+    repeats = groups.where("doc_id != component_id").select("doc_id").distinct().checkpoint()
+    return docs.join(small_side(repeats), "doc_id", "left_anti").select(docs.columns)
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint in hex and the smallest document of its near-duplicate group."""
     groups = near_duplicates(read_table(spark, folder, "documents"))

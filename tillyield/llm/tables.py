@@ -3,8 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet dataset ``<folder>/<name>.parquet`` (one file or a folder of part files)."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def small_side(df: DataFrame, rows: int = 1_000_000) -> DataFrame:
+    """Mark a written, narrow table for broadcast if it has at most ``rows`` rows; else leave the join to Spark."""
+    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
