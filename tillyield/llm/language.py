@@ -21,9 +21,9 @@ from tillyield.llm.training import Adam, code_points, fit, fold, labelled_sample
 
 BITS = 17
 SIZES = (1, 2, 3, 4)  # characters; n-grams hold the blank on either side of a word, so they include its affixes
-TOGETHER = 1_000_000  # characters of several texts that are labelled at once
-SAMPLE_PER_LANGUAGE = 250  # labelled documents of each language that the model is fitted on
-SAMPLE_CHARS = 2000  # characters at the start of a sampled document that the model is fitted on
+TOGETHER = 300_000  # characters of several texts that are labelled at once
+SAMPLE_PER_LANGUAGE = 200  # labelled documents of each language that the model is fitted on
+SAMPLE_CHARS = 1200  # characters at the start of a sampled document that the model is fitted on
 
 
 @cache
@@ -133,7 +133,7 @@ class LanguageModel:
         return out
 
 
-def train(texts: list[str], labels: np.ndarray, steps: int = 60) -> LanguageModel:
+def train(texts: list[str], labels: np.ndarray, steps: int = 40) -> LanguageModel:
     """Fit on texts of known languages.
 
     Lines of all texts are shuffled and joined in threes, so that the chains
