@@ -7,7 +7,7 @@ how far each ratio is to be trusted.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -36,14 +36,18 @@ def ngrams(text: str) -> Iterator[np.ndarray]:
                 yield ((rolled + np.uint32(size)) * np.uint32(0x9E3779B1)) >> np.uint32(32 - BITS)
 
 
+def distinct(buckets: Iterable[np.ndarray]) -> np.ndarray:
+    return np.unique(np.concatenate([np.empty(0, np.uint32), *buckets]))
+
+
 @dataclass
 class ToxicityModel:
     weights: np.ndarray  # of each hashed n-gram, 0 for those that tell nothing
     bias: float
 
     def score(self, text: str | None) -> float:
-        found = [h[self.weights[h] != 0] for h in ngrams(text or "")]
-        return float(sigmoid(self.bias + self.weights[np.unique(np.concatenate(found))].sum(dtype=float)))
+        found = distinct(h[self.weights[h] != 0] for h in ngrams(text or ""))
+        return float(sigmoid(self.bias + self.weights[found].sum(dtype=float)))
 
 
 def train(texts: list[str], labels: np.ndarray, least_z: float = 4.0, steps: int = 200) -> ToxicityModel:
@@ -51,7 +55,7 @@ def train(texts: list[str], labels: np.ndarray, least_z: float = 4.0, steps: int
     y = labels.astype(float)
     if not 0 < y.sum() < len(y):
         return ToxicityModel(np.zeros(1 << BITS, np.float32), 5.0 if len(y) and y[0] else -5.0)
-    rows = [np.unique(np.concatenate(list(ngrams(t)))) for t in texts]
+    rows = [distinct(ngrams(t)) for t in texts]
     counts = np.zeros((2, 1 << BITS))
     for row, label in zip(rows, labels):
         counts[int(label), row] += 1
