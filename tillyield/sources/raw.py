@@ -1,7 +1,8 @@
 """Reading the raw exports.
 
 Each table is a Parquet dataset named ``<table>.parquet`` inside one
-folder (a single file or a directory of part files).  ``RetailTables``
+folder (a single file or a directory of part files), or a CSV one named
+``<table>.csv``.  ``RetailTables``
 bundles the seven tables of one folder and builds the clean sales fact
 from them on demand, so analyses can be written against DataFrames while
 callers only name a folder.
@@ -12,20 +13,51 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillyield.sources.schemas import RAW_SCHEMAS
 from tillyield.span import DEFAULT_SPAN, TradingSpan
 
 
+class SourceFolder(str):
+    """An export folder that says more than its path.
+
+    Every analysis takes it in place of a plain path.  ``file_format`` is
+    ``parquet`` or ``csv``.  ``sales_fact`` names a sales fact written from the
+    folder (``plans.loading.write_sales_fact``), which analyses then read instead
+    of joining the receipts again.
+    """
+
+    file_format: str
+    sales_fact: str | None
+
+    def __new__(cls, path: str, file_format: str = "parquet", sales_fact: str | None = None) -> SourceFolder:
+        folder = super().__new__(cls, path)
+        folder.file_format, folder.sales_fact = file_format, sales_fact
+        return folder
+
+
 def table_path(folder: str, name: str) -> str:
-    return f"{folder.rstrip('/')}/{name}.parquet"
+    return f"{folder.rstrip('/')}/{name}.{getattr(folder, 'file_format', 'parquet')}"
 
 
 def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one raw table with its declared schema."""
+    """Read one raw table with its declared schema.
+
+    Raises an error when a declared column is missing or renamed, and, in CSV
+    files, when a value does not fit its column's type.
+    """
     if name not in RAW_SCHEMAS:
         raise KeyError(f"unknown table {name!r}; expected one of {sorted(RAW_SCHEMAS)}")
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(folder, name))
+    path, schema = table_path(folder, name), RAW_SCHEMAS[name]
+    as_csv = path.endswith(".csv")
+    found = (spark.read.csv(path, header=True) if as_csv else spark.read.parquet(path)).schema
+    if missing := [c for c in schema.names if c not in found.names]:
+        raise ValueError(f"{path}: missing columns {missing}")
+    if not as_csv:
+        return spark.read.schema(schema).parquet(path)
+    in_file_order = StructType([schema[c] if c in schema.names else found[c] for c in found.names])
+    return spark.read.csv(path, schema=in_file_order, header=True, mode="FAILFAST").select(schema.names)
 
 
 class RetailTables:
@@ -69,7 +101,9 @@ class RetailTables:
 
     @cached_property
     def sales(self) -> DataFrame:
-        """The clean line-level sales fact (a lazy plan, not a cache)."""
+        """The clean line-level sales fact: the written one if the folder names it, else a lazy plan."""
+        if written := getattr(self.folder, "sales_fact", None):
+            return self.spark.read.parquet(written)
         from tillyield.operators.facts import sales_lines
 
         return sales_lines(self.orders, self.lines, self.products, self.stores, self.span)

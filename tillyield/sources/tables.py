@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
@@ -12,14 +11,11 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def write_partitioned(df: DataFrame, path: str, column: str, files_per_partition: int = 1) -> DataFrame:
+def write_partitioned(df: DataFrame, path: str, column: str) -> DataFrame:
     """Write ``df`` partitioned by ``column``; return the written table.
 
-    Rows are clustered on the partition value (spread over
-    ``files_per_partition`` hash buckets) so each value is written by a few
-    tasks as a few files, instead of one small file per task and value.
+    Rebalancing on the column writes about one file per value; adaptive
+    execution splits a value that is too large for one task.
     """
-    bucket = F.pmod(F.xxhash64(*[c for c in df.columns if c != column]), F.lit(files_per_partition))
-    clustered = df.repartition(F.col(column), bucket)
-    clustered.write.mode("overwrite").partitionBy(column).parquet(path)
+    df.hint("rebalance", column).write.mode("overwrite").partitionBy(column).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
