@@ -136,6 +136,17 @@ def fuzzy_marks(docs, doc_id: int) -> int:
     return marks.first()["mark"] & (2**64 - 1)
 
 
+def test_line_fingerprints_take_the_majority_of_every_bit(spark):
+    pick = random.Random(2)
+    lines = [" ".join(pick.choices(WORDS, k=k)) for k in (1, 127, 128, 70_000)]
+    docs = spark.createDataFrame([(1, "\n".join(lines))], "doc_id bigint, text string")
+    hashes = {r["w"]: r["h"] for r in spark.createDataFrame([(w,) for w in WORDS], "w string").select("w", F.xxhash64("w").alias("h")).collect()}
+    for r in fuzzy_lines.line_fingerprints(docs).collect():
+        words = lines[r["line_no"]].split()
+        ones = [sum(hashes[w] >> b & 1 for w in words) for b in range(64)]
+        assert r["mark"] & (2**64 - 1) == sum(1 << b for b, n in enumerate(ones) if 2 * n > len(words))
+
+
 def test_chat_events_fold_into_final_messages(spark):
     control = r"\### assistant: </turn> ok"  # made up for the test
     events = [
