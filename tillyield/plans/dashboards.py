@@ -220,14 +220,21 @@ def order_value_bands(spark: SparkSession, folder: str) -> DataFrame:
 
 def member_vs_nonmember(spark: SparkSession, folder: str) -> DataFrame:
     """Member against non-member purchases: discount rates, their multiple, order values, gap."""
-    sides = base_measures(
-        RetailTables(spark, folder).sales, ["is_member"], amounts=("list_amount", "total_discount", "net_revenue")
-    )
+    return _member_gap(RetailTables(spark, folder).sales)
+
+
+def member_gap_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Member against non-member purchases in each region."""
+    return _member_gap(RetailTables(spark, folder).sales, "region_name")
+
+
+def _member_gap(sales: DataFrame, *by: str) -> DataFrame:
+    sides = base_measures(sales, [*by, "is_member"], amounts=("list_amount", "total_discount", "net_revenue"))
 
     def side(flag, col):
         return F.max(F.when(F.col("is_member") == flag, F.col(col)))
 
-    one = sides.agg(
+    gap = sides.groupBy(*by).agg(
         safe_ratio(side(True, "total_discount"), side(True, "list_amount")).alias("member_discount_rate"),
         safe_ratio(side(False, "total_discount"), side(False, "list_amount")).alias("nonmember_discount_rate"),
         safe_ratio(side(True, "net_revenue"), side(True, "order_count")).alias("member_aov"),
@@ -235,7 +242,8 @@ def member_vs_nonmember(spark: SparkSession, folder: str) -> DataFrame:
         safe_ratio(side(True, "net_revenue"), F.sum("net_revenue")).alias("member_revenue_share"),
         safe_ratio(F.coalesce(side(True, "order_count"), F.lit(0)), F.sum("order_count")).alias("member_penetration"),
     )
-    return one.select(
+    return gap.select(
+        *by,
         "member_discount_rate",
         "nonmember_discount_rate",
         safe_ratio("member_discount_rate", "nonmember_discount_rate").alias("rate_multiple"),
@@ -478,6 +486,18 @@ FROM sales)
 SELECT member_discount_rate, nonmember_discount_rate, member_discount_rate / NULLIF(nonmember_discount_rate, 0) AS rate_multiple,
        member_aov, nonmember_aov, member_aov - nonmember_aov AS aov_gap, member_revenue_share, member_penetration FROM g"""
 
+MEMBER_GAP_BY_REGION_SQL = f"""{_W},
+g AS (SELECT region_name,
+  {ratio('sum(total_discount) FILTER (WHERE is_member)', 'sum(list_amount) FILTER (WHERE is_member)')} AS member_discount_rate,
+  {ratio('sum(total_discount) FILTER (WHERE NOT is_member)', 'sum(list_amount) FILTER (WHERE NOT is_member)')} AS nonmember_discount_rate,
+  {ratio('sum(net_revenue) FILTER (WHERE is_member)', 'count(DISTINCT order_id) FILTER (WHERE is_member)')} AS member_aov,
+  {ratio('sum(net_revenue) FILTER (WHERE NOT is_member)', 'count(DISTINCT order_id) FILTER (WHERE NOT is_member)')} AS nonmember_aov,
+  {ratio('sum(net_revenue) FILTER (WHERE is_member)', 'sum(net_revenue)')} AS member_revenue_share,
+  {ratio('count(DISTINCT order_id) FILTER (WHERE is_member)', 'count(DISTINCT order_id)')} AS member_penetration
+FROM sales GROUP BY region_name)
+SELECT region_name, member_discount_rate, nonmember_discount_rate, member_discount_rate / NULLIF(nonmember_discount_rate, 0) AS rate_multiple,
+       member_aov, nonmember_aov, member_aov - nonmember_aov AS aov_gap, member_revenue_share, member_penetration FROM g"""
+
 DISCOUNT_MIX_BY_REGION_SQL = f"""{_W}
 SELECT region_name, CAST(sum(total_discount) AS DECIMAL(38,2)) AS total_discount,
        {ratio('sum(promo_discount)', 'sum(total_discount)')} AS promo_share,
