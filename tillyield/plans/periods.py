@@ -186,18 +186,18 @@ def region_prior_period(
 def weekday_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The average trading day per store and weekday, counting days since the store opened."""
     t = RetailTables(spark, folder)
-    trading = t.sales.select("store_id").distinct()
-    stores = t.stores.select("store_id", "open_date").join(trading, "store_id")
-    grid = store_days(t).join(stores, "store_id").where(F.col("cal_date") >= F.col("open_date"))
-    per_weekday = grid.groupBy("store_id", cal.iso_weekday("cal_date").alias("weekday")).agg(
-        F.count(F.lit(1)).alias("days"),
-        F.sum("net_revenue").alias("net"),
-        F.sum("order_count").alias("orders"),
-        F.sum("total_discount").alias("disc"),
-        F.sum("list_amount").alias("la"),
+    stores = t.stores.select("store_id", "open_date")
+    opened = F.col("cal_date") >= F.col("open_date")
+    sums = {"net": "net_revenue", "orders": "order_count", "disc": "total_discount", "la": "list_amount"}
+    per_weekday = store_days(t).join(stores, "store_id").groupBy("store_id", cal.iso_weekday("cal_date").alias("weekday")).agg(
+        F.count_if(opened).alias("days"),
+        *(F.sum(F.when(opened, F.col(c))).alias(name) for name, c in sums.items()),
+        F.sum("order_count").alias("receipts"),
     )
     weekdays = stores.select("store_id", F.explode(F.sequence(F.lit(1), F.lit(7))).alias("weekday"))
-    rows = weekdays.join(per_weekday, ["store_id", "weekday"], "left")
+    # Stores that never traded have no profile; their days tell, so the receipts are read once.
+    traded = F.sum("receipts").over(Window.partitionBy("store_id")) > 0
+    rows = weekdays.join(per_weekday, ["store_id", "weekday"], "left").withColumn("traded", traded).where("traded")
     return rows.select(
         "store_id",
         "weekday",
