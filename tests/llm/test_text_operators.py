@@ -127,24 +127,50 @@ def test_near_lines_keep_their_first_occurrence(spark):
     rows = [(1, f"{line}\n***\n{prose(12, 30)}"), (2, f"{line.upper()}!\n***\nown words here"), (3, near), (4, None), (5, "")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
     left = {r["doc_id"]: r["text"] for r in fuzzy_lines.remove_repeated_lines(docs).collect()}
-    close = (fuzzy_marks(docs, 1) ^ fuzzy_marks(docs, 3)).bit_count() <= fuzzy_lines.DISTANCE
-    assert left == {1: rows[0][1], 2: "***\nown words here", 3: "" if close else near, 4: None, 5: ""}
-
-
-def fuzzy_marks(docs, doc_id: int) -> int:
-    marks = fuzzy_lines.line_fingerprints(docs).where(f"doc_id = {doc_id} and line_no = 0")
-    return marks.first()["mark"] & (2**64 - 1)
+    assert left == {1: rows[0][1], 2: "***\nown words here", 3: "", 4: None, 5: ""}
+
+
+def edit_similarity(x: str, y: str) -> float:
+    row = np.arange(len(y) + 1)
+    letters, places = np.array(list(y)), np.arange(len(y) + 1)
+    for i, c in enumerate(x, 1):
+        step = np.r_[i, np.minimum(row[1:] + 1, row[:-1] + (letters != c))]
+        row = np.minimum.accumulate(step - places) + places
+    return 1 - row[-1] / max(len(x), len(y))
+
+
+def test_near_lines_of_every_length_are_found(spark):
+    pick, rows, near = random.Random(4), [], {}
+    for change in ("word", "letter", "tenth of the words"):
+        for n in (5, 10, 27, 60):
+            for _ in range(100):
+                line = prose(len(rows) + 1000, n)
+                words = line.split()
+                for i in pick.sample(range(n), max(1, n // 10) if change == "tenth of the words" else 1):
+                    words[i] = words[i][:2] + "x" + words[i][3:] if change == "letter" else "changed"
+                copy = " ".join(words)
+                rows += [(len(rows), line), (len(rows) + 1, copy)]
+                if edit_similarity(line, copy) >= 0.8:
+                    near.setdefault((change, n), []).append(len(rows) - 1)
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = {r["doc_id"] for r in fuzzy_lines.repeated_lines(docs).collect()}
+    share = {kind: np.mean([i in found for i in ids]) for kind, ids in near.items()}
+    assert len(share) == 12 and min(share.values()) >= 0.95, share
+    assert found <= {i for ids in near.values() for i in ids}
 
 
-def test_line_fingerprints_take_the_majority_of_every_bit(spark):
+def test_line_fingerprints_are_the_smallest_hashes_of_all_grams(spark):
     pick = random.Random(2)
-    lines = [" ".join(pick.choices(WORDS, k=k)) for k in (1, 127, 128, 70_000)]
+    lines = ["ab", "seven77", *(" ".join(pick.choices(WORDS, k=k)) for k in (2, 12, 13, 7_000))]
     docs = spark.createDataFrame([(1, "\n".join(lines))], "doc_id bigint, text string")
-    hashes = {r["w"]: r["h"] for r in spark.createDataFrame([(w,) for w in WORDS], "w string").select("w", F.xxhash64("w").alias("h")).collect()}
-    for r in fuzzy_lines.line_fingerprints(docs).collect():
-        words = lines[r["line_no"]].split()
-        ones = [sum(hashes[w] >> b & 1 for w in words) for b in range(64)]
-        assert r["mark"] & (2**64 - 1) == sum(1 << b for b, n in enumerate(ones) if 2 * n > len(words))
+    marks = {(r["line_no"], r["gram"]): r for r in fuzzy_lines.line_fingerprints(docs).collect()}
+    assert set(marks) == {(i, g) for i, line in enumerate(lines) for g in (7, 4) if g == 7 or len(line) <= fuzzy_lines.SHORT}
+    grams = {key: {lines[key[0]][i : i + key[1]] for i in range(max(1, len(lines[key[0]]) - key[1] + 1))} for key in marks}
+    texts = spark.createDataFrame([(g,) for g in set().union(*grams.values())], "g string")
+    hashes = {r["g"]: r["h"] for r in texts.select("g", F.hash("g").alias("h")).collect()}
+    orders = [fuzzy_lines._order(i) for i in range(fuzzy_lines.ORDERS)]
+    for key, r in marks.items():
+        assert r["smallest"] == [min(hashes[g] ^ o for g in grams[key]) for o in orders]
 
 
 def test_chat_events_fold_into_final_messages(spark):
