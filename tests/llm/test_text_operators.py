@@ -223,6 +223,14 @@ def test_language_labels_words_of_mixed_lines():
     assert [len(p) for p in by_word[1:]] == [0, 0]
 
 
+def test_language_model_learns_from_the_end_of_long_texts():
+    english, german, late = "the river and the stone", "der Fluss und das Haus", {"en": "quickly", "de": "zwölfmal"}
+    texts = ["\n".join([english] * 100 + [late["en"]] * 20), "\n".join([german] * 100 + [late["de"]] * 20)] * 20
+    model = language.train(texts, np.array(["en", "de"] * 20))
+    for name, word in late.items():
+        assert model.label([word])[0][0, model.languages.index(name)] > 0.9
+
+
 def test_forward_backward_matches_enumeration():
     random_state = np.random.default_rng(1)
     scores, moves = random_state.normal(size=(4, 2)), random_state.normal(size=(2, 2))

@@ -23,7 +23,8 @@ BITS = 17
 SIZES = (1, 2, 3, 4)  # characters; n-grams hold the blank on either side of a word, so they include its affixes
 TOGETHER = 300_000  # characters of several texts that are labelled at once
 SAMPLE_PER_LANGUAGE = 200  # labelled documents of each language that the model is fitted on
-SAMPLE_CHARS = 1200  # characters at the start of a sampled document that the model is fitted on
+STEP_CHARS = 400_000  # characters of shuffled lines that one training step works on
+PASSES = 4  # how often every line of the sample is seen at least
 
 
 @cache
@@ -133,44 +134,58 @@ class LanguageModel:
         return out
 
 
+def _batches(lines: list[tuple[str, int]]) -> list[list[tuple[str, int]]]:
+    """The lines in groups of about ``STEP_CHARS`` characters, cut between the threes that form a chain."""
+    ends = np.cumsum([len(line) + 1 for line, _ in lines])[2::3]
+    cuts = 3 * (np.flatnonzero(np.diff(ends // STEP_CHARS, prepend=0)) + 1)
+    return [lines[a:b] for a, b in zip([0, *cuts], [*cuts, len(lines)]) if a < b]
+
+
 def train(texts: list[str], labels: np.ndarray, steps: int = 40) -> LanguageModel:
-    """Fit on texts of known languages.
+    """Fit on whole texts of known languages, in at least ``steps`` steps.
 
     Lines of all texts are shuffled and joined in threes, so that the chains
-    switch languages now and then and transitions can be learned.
+    switch languages now and then and transitions can be learned.  Each step
+    takes the next batch of lines, which bounds its memory.
     """
     languages = sorted(set(labels))
     k, random = len(languages), np.random.default_rng(7)
-    lines = [(line, languages.index(lang)) for t, lang in zip(texts, labels) for line in t[:SAMPLE_CHARS].split("\n")]
-    lines = [lines[i] for i in random.permutation(len(lines))]
+    lines = [(line, languages.index(lang)) for t, lang in zip(texts, labels) for line in t.split("\n")]
+    batches = _batches([lines[i] for i in random.permutation(len(lines))])
+    model = LanguageModel(languages, *(np.zeros((1 << BITS, k), np.float32) for _ in range(2)), np.zeros((k, k), np.float32))
+    descent = Adam([model.weights, model.lexicon, model.moves], 0.05)
+    for step in range(max(steps, PASSES * len(batches)) if batches else 0):
+        _learn(model, descent, batches[step % len(batches)])
+    return model
+
+
+def _learn(model: LanguageModel, descent: Adam, lines: list[tuple[str, int]]) -> None:
+    """Take one step towards the languages of the lines."""
+    k = len(model.languages)
     words = Words.of([line for line, _ in lines])
     truth = np.array([lang for _, lang in lines], np.int64)[words.text]
-    sizes = np.unique(words.text // 3, return_counts=True)[1]
-    model = LanguageModel(languages, *(np.zeros((1 << BITS, k), np.float32) for _ in range(2)), np.zeros((k, k), np.float32))
     if not len(truth):
-        return model
+        return
+    sizes = np.unique(words.text // 3, return_counts=True)[1]
     starts = np.zeros(len(truth), bool)
     starts[np.cumsum(sizes) - sizes] = True
     inner = np.flatnonzero(~starts)
     seen = np.bincount(truth[inner - 1] * k + truth[inner], minlength=k * k).reshape(k, k)
     word_of = np.repeat(np.arange(len(truth)), np.diff(np.r_[words.starts, len(words.features[0])]))
     lead = len(words.features[0]) - len(word_of)
-    descent = Adam([model.weights, model.lexicon, model.moves], 0.05)
-    for _ in range(steps):
-        by_word, moved = forward_backward(model.scores(words), model.moves, sizes)
-        by_word[np.arange(len(truth)), truth] -= 1
-        by_word /= len(truth)
-        chars = by_word[word_of]
-        grams = [sum(np.bincount(f[lead:], chars[:, j], 1 << BITS) for f in words.features) for j in range(k)]
-        whole = [np.bincount(words.lexicon, by_word[:, j], 1 << BITS) for j in range(k)]
-        descent.update(
-            [
-                np.stack(grams, 1) + 1e-6 * model.weights,
-                np.stack(whole, 1) + 1e-6 * model.lexicon,
-                (moved - seen) / len(truth) + 1e-6 * model.moves,
-            ]
-        )
-    return model
+    by_word, moved = forward_backward(model.scores(words), model.moves, sizes)
+    by_word[np.arange(len(truth)), truth] -= 1
+    by_word /= len(truth)
+    chars = by_word[word_of]
+    grams = [sum(np.bincount(f[lead:], chars[:, j], 1 << BITS) for f in words.features) for j in range(k)]
+    whole = [np.bincount(words.lexicon, by_word[:, j], 1 << BITS) for j in range(k)]
+    descent.update(
+        [
+            np.stack(grams, 1) + 1e-6 * model.weights,
+            np.stack(whole, 1) + 1e-6 * model.lexicon,
+            (moved - seen) / len(truth) + 1e-6 * model.moves,
+        ]
+    )
 
 
 def fit_language_model(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
