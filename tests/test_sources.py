@@ -6,6 +6,7 @@ import pytest
 
 from tests.helpers import rows_of
 from tillyield.plans import assortment, exports, kpis, loading, members, models, streams
+from tillyield.sources.csv_format import WRITE_OPTIONS
 from tillyield.sources.raw import SourceFolder, read_raw
 from tillyield.sources.schemas import RAW_SCHEMAS
 
@@ -110,3 +111,42 @@ def test_every_trading_store_has_a_peer_cluster(spark, chain, scratch):
         out.write("11,1,3,1,0,0,0\n")  # a sale at list amount 0
     assert {r["store_id"] for r in models.store_peer_clusters(spark, chain, k=2).collect()} == {1, 2, 3, 4}
 
+
+
+def test_awkward_text_survives_csv(spark, scratch):
+    texts = ["", " ", "  a\t", '"', 'say ""hi"", ok', "\\", 'a\\"b,c', "x\ny", "x\r\ny", "\r", "#1", "\ufeffz", "日本\u3000", "NULL", "e\u0301"]
+    rows = [(i, text, other, None) for i, (text, other) in enumerate(zip(texts, [*reversed(texts[1:]), None]))] + [(99, "a", None, None)] * 2
+    table = spark.createDataFrame(rows, "category_id bigint, category_name string, department string, extra string").repartition(2)
+    table.write.options(**WRITE_OPTIONS).csv(f"{scratch}/dim_category.csv")
+    back = read_raw(spark, SourceFolder(scratch, "csv"), "dim_category").collect()
+    assert sorted(map(repr, map(tuple, back))) == sorted(repr(r[:3]) for r in rows)
+
+
+def test_files_with_crlf_lines_are_read(spark, scratch):
+    with open(f"{scratch}/dim_product.csv", "w", encoding="utf-8", newline="") as out:
+        out.write('product_id,product_name,category_id,list_price\r\n1,"say ""hi"", ok",,2.50\r\n2,"two\r\nlines",7,\r\n')
+    products = read_raw(spark, SourceFolder(scratch, "csv"), "dim_product").collect()
+    # Line breaks inside a field follow the file's: the parser reads each as one line feed.
+    assert list(map(tuple, products)) == [(1, 'say "hi", ok', None, Decimal("2.50")), (2, "two\nlines", 7, None)]
+
+
+def test_a_delivery_is_loaded_and_profiled(spark, chain, scratch):
+    with open(f"{scratch}/dim_date.csv", "w", encoding="utf-8") as out:
+        out.write(",".join(RAW_SCHEMAS["dim_date"].names) + "\n")
+    report = {(r["table_name"], r["column_name"]): tuple(r)[2:] for r in loading.load_delivery(spark, chain, f"{scratch}/typed").collect()}
+    assert report["fct_order", "member_id"] == (10, 5, 2, None, None, None)
+    assert report["fct_order_line", "promo_discount"] == (13, 1, 5, Decimal("59.000"), None, None)
+    assert report["dim_category", "category_name"] == (4, 0, 4, None, 6, None)
+    assert report["fct_order", "uploaded_at"][5].isoformat() == "2026-03-31T11:00:00"
+    assert report["dim_date", "cal_date"] == (0, 0, 0, None, None, None) and len(report) == 37
+    assert rows_of(kpis.company_kpis(spark, f"{scratch}/typed")) == rows_of(kpis.company_kpis(spark, chain))
+    with open(f"{scratch}/dim_date.csv", "w", encoding="utf-8") as out:
+        out.write("day,year\n")
+    with pytest.raises(ValueError, match="cal_date"):
+        loading.load_delivery(spark, chain)
+
+
+def test_streams_read_csv_deliveries(spark, chain):
+    late = streams.stream_late_arrivals(spark, chain).agg({"receipts": "sum"}).first()[0]
+    revenue = streams.stream_store_day_revenue(spark, chain).agg({"net_revenue": "sum"}).first()[0]
+    assert late == 10 and revenue == Decimal("1681.20")

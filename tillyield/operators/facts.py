@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tillyield.functions.dates import to_date
 from tillyield.functions.text import name_matches, trim_edges
 from tillyield.sources.schemas import MONEY
-from tillyield.span import DEFAULT_SPAN, TradingSpan
+from tillyield.span import DEFAULT_SPAN, Selection, TradingSpan
 
 HEADER_COLUMNS = ("store_id", "member_id", "order_ts", "uploaded_at", "channel")
 
@@ -147,6 +147,15 @@ def sales_from_current(
     )
 
 
+def selected_sales(sales: DataFrame, selection: Selection) -> DataFrame:
+    """The sales lines of the selected dates and regions."""
+    if selection.start is not None:
+        sales = sales.where(F.col("order_date") >= F.lit(selection.start))
+    if selection.end is not None:
+        sales = sales.where(F.col("order_date") <= F.lit(selection.end))
+    return sales if selection.regions is None else sales.where(F.col("region_name").isin(*selection.regions))
+
+
 # The same sales fact in plain SQL over the raw tables, as a common table
 # expression named ``sales``; tests check the DataFrame plan against it.
 SALES_LINES_SQL = """

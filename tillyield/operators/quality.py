@@ -7,8 +7,9 @@ have none, and they would all hash to one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, DecimalType, StringType, StructField, TimestampNTZType
 
 from tillyield.operators.facts import current_headers, distinct_lines
 from tillyield.span import DEFAULT_SPAN, TradingSpan
@@ -169,3 +170,34 @@ def duplicate_uploads(orders: DataFrame, lines: DataFrame) -> DataFrame:
         ),
         F.coalesce(F.sum("duplicate_lines"), F.lit(0)).cast("bigint").alias("duplicate_lines"),
     )
+
+
+def column_profile(table: DataFrame, name: str) -> DataFrame:
+    """One row per column of ``table`` with the figures that show whether it arrived whole.
+
+    ``total`` is the sum of a decimal column, ``text_length`` the number of
+    characters in a text column and ``latest`` the greatest value of a date or
+    timestamp column; each is NULL for other types.
+    """
+
+    def figures(field: StructField) -> Column:
+        c, kind = F.col(field.name), field.dataType
+        total, length, latest = F.lit(None), F.lit(None), F.lit(None)
+        if isinstance(kind, DecimalType):
+            total = F.coalesce(F.sum(c), F.lit(0))
+        elif isinstance(kind, StringType):
+            length = F.coalesce(F.sum(F.char_length(c)), F.lit(0))
+        elif isinstance(kind, (DateType, TimestampNTZType)):
+            latest = F.max(c)
+        return F.struct(
+            F.lit(name).alias("table_name"),
+            F.lit(field.name).alias("column_name"),
+            F.count(F.lit(1)).alias("row_count"),
+            F.count_if(c.isNull()).alias("null_count"),
+            F.count_distinct(c).alias("distinct_count"),
+            total.cast("decimal(38,3)").alias("total"),
+            length.cast("bigint").alias("text_length"),
+            latest.cast("timestamp_ntz").alias("latest"),
+        )
+
+    return table.agg(F.array(*map(figures, table.schema)).alias("columns")).select(F.inline("columns"))

@@ -15,8 +15,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillyield.sources.csv_format import read_options
 from tillyield.sources.schemas import RAW_SCHEMAS
-from tillyield.span import DEFAULT_SPAN, TradingSpan
+from tillyield.span import DEFAULT_SPAN, Selection, TradingSpan
 
 
 class SourceFolder(str):
@@ -25,17 +26,25 @@ class SourceFolder(str):
     Every analysis takes it in place of a plain path.  ``file_format`` is
     ``parquet`` or ``csv``.  ``sales_fact`` names a sales fact written from the
     folder (``plans.loading.write_sales_fact``), which analyses then read instead
-    of joining the receipts again.
+    of joining the receipts again.  With a ``selection``, sales lines outside it
+    do not exist for the analyses; the master tables stay whole.
     """
 
     file_format: str
     sales_fact: str | None
+    selection: Selection | None
 
-    def __new__(cls, path: str, file_format: str = "parquet", sales_fact: str | None = None) -> SourceFolder:
+    def __new__(
+        cls, path: str, file_format: str = "parquet", sales_fact: str | None = None, selection: Selection | None = None
+    ) -> SourceFolder:
         folder = super().__new__(cls, path)
-        folder.file_format, folder.sales_fact = file_format, sales_fact
+        folder.file_format, folder.sales_fact, folder.selection = file_format, sales_fact, selection
         return folder
 
+    def selecting(self, selection: Selection) -> SourceFolder:
+        """The same folder with another selection."""
+        return SourceFolder(self, self.file_format, self.sales_fact, selection)
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.{getattr(folder, 'file_format', 'parquet')}"
@@ -51,13 +60,14 @@ def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
         raise KeyError(f"unknown table {name!r}; expected one of {sorted(RAW_SCHEMAS)}")
     path, schema = table_path(folder, name), RAW_SCHEMAS[name]
     as_csv = path.endswith(".csv")
-    found = (spark.read.csv(path, header=True) if as_csv else spark.read.parquet(path)).schema
+    options = read_options(schema)
+    found = (spark.read.options(**options).csv(path) if as_csv else spark.read.parquet(path)).schema
     if missing := [c for c in schema.names if c not in found.names]:
         raise ValueError(f"{path}: missing columns {missing}")
     if not as_csv:
         return spark.read.schema(schema).parquet(path)
     in_file_order = StructType([schema[c] if c in schema.names else found[c] for c in found.names])
-    return spark.read.csv(path, schema=in_file_order, header=True, mode="FAILFAST").select(schema.names)
+    return spark.read.options(**options).schema(in_file_order).csv(path).select(schema.names)
 
 
 class RetailTables:
@@ -102,8 +112,11 @@ class RetailTables:
     @cached_property
     def sales(self) -> DataFrame:
         """The clean line-level sales fact: the written one if the folder names it, else a lazy plan."""
-        if written := getattr(self.folder, "sales_fact", None):
-            return self.spark.read.parquet(written)
-        from tillyield.operators.facts import sales_lines
+        from tillyield.operators.facts import sales_lines, selected_sales
 
-        return sales_lines(self.orders, self.lines, self.products, self.stores, self.span)
+        if written := getattr(self.folder, "sales_fact", None):
+            sales = self.spark.read.parquet(written)
+        else:
+            sales = sales_lines(self.orders, self.lines, self.products, self.stores, self.span)
+        selection = getattr(self.folder, "selection", None)
+        return selected_sales(sales, selection) if selection else sales

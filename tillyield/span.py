@@ -1,4 +1,4 @@
-"""The trading span the analyses cover."""
+"""The trading span the analyses cover, and selections within it."""
 
 from __future__ import annotations
 
@@ -26,5 +26,14 @@ class TradingSpan:
         return (self.end - self.start).days + 1
 
 
+@dataclass(frozen=True)
+class Selection:
+    """What a reader chose in a dashboard's slicers: inclusive dates and trimmed region names; None leaves a choice open."""
+
+    start: dt.date | None = None
+    end: dt.date | None = None
+    regions: tuple[str, ...] | None = None
+
+
 # The chain's trading span: November 2025 to May 2026, both months whole.
 DEFAULT_SPAN = TradingSpan(dt.date(2025, 11, 1), dt.date(2026, 5, 31))
