@@ -18,6 +18,25 @@ HEADER_REASONS = ("date_out_of_span", "unknown_store", "unknown_member")
 LINE_REASONS = ("missing_header", "unknown_product")
 
 
+def rejected_headers(
+    headers: DataFrame, stores: DataFrame, members: DataFrame, span: TradingSpan = DEFAULT_SPAN
+) -> DataFrame:
+    """``order_id``, ``order_date`` and ``reason`` of current headers that fail validation, one row per reason."""
+
+    def because(rows: DataFrame, reason: str) -> DataFrame:
+        return rows.select("order_id", "order_date", F.lit(reason).alias("reason"))
+
+    late_or_early = headers.where(~F.col("order_date").between(F.lit(span.start), F.lit(span.end)))
+    unknown_store = headers.join(stores.select("store_id"), "store_id", "left_anti")
+    cards = headers.where(F.col("member_id").isNotNull())
+    unknown_member = cards.join(members.select("member_id"), "member_id", "left_anti")
+    return (
+        because(late_or_early, "date_out_of_span")
+        .unionByName(because(unknown_store, "unknown_store"))
+        .unionByName(because(unknown_member, "unknown_member"))
+    )
+
+
 def quarantine(
     orders: DataFrame,
     lines: DataFrame,
@@ -27,19 +46,7 @@ def quarantine(
     span: TradingSpan = DEFAULT_SPAN,
 ) -> DataFrame:
     """Header and line records that fail validation, one row per record and reason."""
-    headers = current_headers(orders)
-    out_of_span = headers.where(~F.col("order_date").between(F.lit(span.start), F.lit(span.end))).select(
-        "order_id", F.lit("date_out_of_span").alias("reason")
-    )
-    unknown_store = headers.join(stores.select("store_id"), "store_id", "left_anti").select(
-        "order_id", F.lit("unknown_store").alias("reason")
-    )
-    unknown_member = (
-        headers.where(F.col("member_id").isNotNull())
-        .join(members.select("member_id"), "member_id", "left_anti")
-        .select("order_id", F.lit("unknown_member").alias("reason"))
-    )
-    header_rows = out_of_span.unionByName(unknown_store).unionByName(unknown_member).select(
+    header_rows = rejected_headers(current_headers(orders), stores, members, span).select(
         F.lit("fct_order").alias("source"), "order_id", F.lit(None).cast("int").alias("line_no"), "reason"
     )
     uniq = distinct_lines(lines).select("order_id", "line_no", "product_id")
