@@ -231,6 +231,34 @@ def test_language_model_learns_from_the_end_of_long_texts():
         assert model.label([word])[0][0, model.languages.index(name)] > 0.9
 
 
+def test_a_texts_language_does_not_depend_on_its_neighbours():
+    english, german = "the river and the stone with that house", "der Fluss und das Haus mit einem Stein nicht"
+    model = language.train([english, german] * 40, np.array(["en", "de"] * 40))
+    texts = ["on", f"{german}", "the", f"x {english}", "", "ein stone", "99", "a\nder"]
+    alone = [model.label([t])[0] for t in texts]
+    for order in (range(8), range(7, -1, -1), (3, 0, 3, 5, 1, 0, 7)):
+        together = model.label([texts[i] for i in order])
+        assert all(np.allclose(p, alone[i], atol=1e-5) for p, i in zip(together, order))
+
+
+def test_classifiers_without_labels_have_a_defined_result(spark, docs, scratch):
+    docs.drop("words").withColumn("source", F.lit("s")).write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([], "doc_id bigint, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    toxic = toxicity.score_toxicity(spark, scratch).collect()
+    assert len(toxic) == 12 and all(r["predicted"] == 0 and 0 <= r["score"] < 0.1 for r in toxic)
+    quality = passage_quality.score_quality(spark, scratch).collect()
+    assert len(quality) == 12 and all((r["predicted"], r["score"]) == (1, 0.5) for r in quality)
+    named = language.document_languages(spark, scratch).collect()
+    assert len(named) == 12 and all((r["lang_pred"], r["score"]) == ("und", 0.0) for r in named)
+
+
+def test_a_unique_text_survives_rows_that_share_its_id(spark):
+    rows = [(1, prose(20, 80)), (2, prose(20, 80)), (2, prose(21, 80)), (3, prose(20, 80)), (None, prose(20, 80))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    left = simhash_documents.keep_one_of_each_group(docs).collect()
+    assert sorted(map(repr, map(tuple, left))) == sorted(map(repr, (rows[0], rows[1], rows[2], rows[4])))
+
+
 def test_forward_backward_matches_enumeration():
     random_state = np.random.default_rng(1)
     scores, moves = random_state.normal(size=(4, 2)), random_state.normal(size=(2, 2))

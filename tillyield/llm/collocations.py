@@ -31,6 +31,7 @@ SHARD_WORDS = 4_000_000
 TEXT_STEP = 1 << 20  # bytes of a text that are split into words at once
 FILTER_SIZE = 1 << 20  # n-grams of all shards that one merge works on, about
 TALLY = "shard bigint, lang string, words array<binary>, counts array<bigint>, pairs binary, triples binary, size bigint"
+PARTS = 256  # of a language's phrases, ranked apart first
 NUMBER = "decimal(14,0)"  # products of two counts and a million stay exact
 
 
@@ -248,8 +249,12 @@ def collocations(docs: DataFrame, least: int = 10, top: int = 2000, covered: int
     scored = two.select("lang", "phrase", "a", _cut(1, "f1", "f2").alias("cut")).union(
         three.select("lang", "phrase", "a", F.least(_cut(1, "f1", "end"), _cut(2, "start", "f3")).alias("cut"))
     )
-    order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), F.asc("phrase"))
-    best = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    # The leaders of parts of a language come first, so that no task sorts all phrases of a large one.
+    order = F.desc("cut.score"), F.desc("a"), F.asc("phrase")
+    part = Window.partitionBy("lang", F.pmod(F.hash("phrase"), F.lit(PARTS))).orderBy(*order)
+    leaders = scored.withColumn("rank", F.row_number().over(part)).where(F.col("rank") <= top)
+    whole = Window.partitionBy("lang").orderBy(*order)
+    best = leaders.withColumn("rank", F.row_number().over(whole)).where(F.col("rank") <= top)
     return best.join(totals, "lang").select(
         "lang", F.col("rank").cast("bigint"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score"
     )

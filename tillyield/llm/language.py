@@ -56,13 +56,15 @@ class Words:
         at = np.cumsum(keep) - 1
         chars = np.where(letter, points, 32).astype(np.uint32)[keep]
         starts = at[starts]
+        place = np.arange(len(chars)) - np.repeat(starts, np.diff(np.r_[starts, len(chars)]))
         padded = np.concatenate([np.full(max(SIZES), 32, np.uint32), chars])
         rolled, features = np.zeros(len(chars), np.uint32), []
-        for size in range(1, max(SIZES) + 1):  # the n-gram that ends at each position
-            rolled = rolled * np.uint32(0x01000193) + padded[max(SIZES) - size + 1 :][: len(chars)]
+        for size in range(1, max(SIZES) + 1):  # the n-gram that ends at each position, blank before the word
+            older = padded[max(SIZES) - size + 1 :][: len(chars)]
+            rolled = rolled * np.uint32(0x01000193) + np.where(place >= size - 1, older, np.uint32(32))
             if size in SIZES:
                 features.append(_bucket(rolled + np.uint32(size)))
-        word = np.add.reduceat(_spread(chars, starts), starts, dtype=np.uint32) if len(starts) else np.empty(0, np.uint32)
+        word = np.add.reduceat(_spread(chars, place), starts, dtype=np.uint32) if len(starts) else np.empty(0, np.uint32)
         return cls(features, _bucket(word), starts, chain, text)
 
     def sum_by_word(self, values: np.ndarray) -> np.ndarray:
@@ -73,9 +75,8 @@ def _bucket(hashes: np.ndarray) -> np.ndarray:
     return (hashes * np.uint32(0x9E3779B1)) >> np.uint32(32 - BITS)
 
 
-def _spread(chars: np.ndarray, starts: np.ndarray) -> np.ndarray:
+def _spread(chars: np.ndarray, place: np.ndarray) -> np.ndarray:
     """Characters multiplied by a number for their place in the word, so that a word's sum is its hash."""
-    place = np.arange(len(chars)) - np.repeat(starts, np.diff(np.r_[starts, len(chars)]))
     factor = np.cumprod(np.full(64, 0x85EBCA6B, np.uint32), dtype=np.uint32)
     return (chars ^ (chars << np.uint32(7))) * factor[place % 64]
 
@@ -119,7 +120,9 @@ class LanguageModel:
         return words.sum_by_word(chars) + self.lexicon[words.lexicon]
 
     def label(self, texts: list[str]) -> list[np.ndarray]:
-        """For each text, a row per word with its probability of every language."""
+        """For each text, a row per word with its probability of every language; none if no language is known."""
+        if not self.languages:
+            return [np.empty((0, 0), np.float32)] * len(texts)
         out, group, size = [], [], 0
         for text in [*texts, None]:
             if text is None or size > TOGETHER:
@@ -200,7 +203,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     ``name`` is the language most words are expected to be in and ``share`` their
     share.  ``runs`` lists the stretches of words (``first``, ``words``) in one
     language.  A text without letters and a NULL text are ``und`` with share 0
-    and no runs.
+    and no runs; so is every text if the model was fitted without labels.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

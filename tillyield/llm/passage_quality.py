@@ -111,13 +111,16 @@ class PassageModel:
 
 
 def train(texts: list[str], labels: np.ndarray, epochs: int = 30, batch: int = 64) -> PassageModel:
-    """Fit on texts with labels 0 and 1."""
+    """Fit on texts with labels 0 and 1; without texts, everything scores 0.5."""
     random = np.random.default_rng(7)
     shapes = [(FEATURES, HIDDEN), (HIDDEN, GATES), (HIDDEN, GATES), (GATES,), (HIDDEN + 1,)]
     model = PassageModel([random.normal(0, 0.1, s).astype(np.float32) for s in shapes])
+    if not len(texts):
+        model.weights[-1][:] = 0
+        return model
     bags, y = [passage_features(t) for t in texts], labels.astype(np.float32)
     descent = Adam(model.weights, 0.003)
-    for _ in range(epochs if len(texts) else 0):
+    for _ in range(epochs):
         order = random.permutation(len(bags))
         for k in range(0, len(order), batch):
             pick = order[k : k + batch]

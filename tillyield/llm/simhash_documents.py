@@ -132,7 +132,7 @@ def near_duplicates(
     Returns one row per input row: the id, ``fingerprint`` (bigint) and
     ``component_id``, the smallest id of all documents reachable over links.
     NULL, empty and blank texts have fingerprint 0 and link like any other.
-    Rows that share an id count as one document; rows with a NULL id
+    Rows that share an id each get the component of their own text; rows with a NULL id
     get the component of their fingerprint's other documents, NULL if none.
     An empty table gives an empty result; other columns are ignored.
     """
@@ -147,9 +147,13 @@ def near_duplicates(
 
 
 def keep_one_of_each_group(docs: DataFrame, words: int = 3, distance: int = 3) -> DataFrame:
-    """The documents without near duplicates of one with a smaller id; rows with a NULL id stay."""
-    groups = near_duplicates(docs, words, distance)
-    repeats = groups.where("doc_id != component_id").select("doc_id").distinct().checkpoint()
+    """The documents without near duplicates of one with a smaller id; rows with a NULL id stay.
+
+    Rows that share an id go only if all of them are near duplicates, so no text is lost.
+    """
+    groups = near_duplicates(docs, words, distance).where("doc_id is not null")
+    repeats = groups.groupBy("doc_id").agg(F.bool_and(F.expr("doc_id != component_id")).alias("all")).where("all")
+    repeats = repeats.select("doc_id").checkpoint()
     return docs.join(small_side(repeats), "doc_id", "left_anti").select(docs.columns)
 
 

@@ -51,7 +51,10 @@ class ToxicityModel:
 
 
 def train(texts: list[str], labels: np.ndarray, least_z: float = 4.0, steps: int = 200) -> ToxicityModel:
-    """Fit on texts with labels 0 and 1; only n-grams whose ratio is ``least_z`` standard errors from even count."""
+    """Fit on texts with labels 0 and 1; only n-grams whose ratio is ``least_z`` standard errors from even count.
+
+    If all labels are equal, every text scores near them; without any, near 0.
+    """
     y = labels.astype(float)
     if not 0 < y.sum() < len(y):
         return ToxicityModel(np.zeros(1 << BITS, np.float32), 5.0 if len(y) and y[0] else -5.0)

@@ -13,6 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+MOST_LABELS = 1000
+
+
 def fold(id_col: str, folds: int) -> Column:
     """The number of the fold, from 0, that a document belongs to."""
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % folds
@@ -23,10 +26,11 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int) -> DataF
 
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and
     ``label``; the documents with the smallest hashed ids are taken.  Only the
-    sample's ids, a bounded number, are broadcast to the scan of the texts.
+    sample's ids, a bounded number, are broadcast to the scan of the texts.  Of
+    more than ``MOST_LABELS`` labels, the first in order are learned.
     """
     labels = labels.where("doc_id is not null and label is not null")
-    classes = [r["label"] for r in labels.select("label").distinct().orderBy("label").limit(1000).collect()]
+    classes = [r["label"] for r in labels.select("label").distinct().orderBy("label").limit(MOST_LABELS).collect()]
     order = F.xxhash64(F.col("doc_id").cast("string"))
     picked = (labels.where(F.col("label") == c).orderBy(order, "doc_id").limit(per_class) for c in classes)
     ids = reduce(DataFrame.unionByName, picked, labels.limit(0))
@@ -34,14 +38,18 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int) -> DataF
 
 
 def fit(sample: DataFrame, train: Callable[[list[str], np.ndarray], Any]) -> Any:
-    """Call ``train(texts, labels)`` on the whole sample in one task and return the model it gives."""
+    """Call ``train(texts, labels)`` on the whole sample in one task and return the model it gives.
+
+    Without labelled documents, ``train`` is called with no texts.
+    """
 
     def task(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = pd.concat([f for f in frames] or [pd.DataFrame({"text": [], "label": [], "at": []})]).sort_values("at")
         model = train(rows["text"].fillna("").tolist(), rows["label"].to_numpy())
         yield pd.DataFrame({"model": [pickle.dumps(model)]})
 
-    return pickle.loads(sample.repartition(1).mapInPandas(task, "model binary").first()["model"])
+    fitted = sample.repartition(1).mapInPandas(task, "model binary").first()
+    return pickle.loads(fitted["model"]) if fitted else train([], np.empty(0))
 
 
 class Adam:
