@@ -10,12 +10,15 @@ from __future__ import annotations
 import base64
 import heapq
 import os
-from collections.abc import Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from functools import cached_property
-from itertools import chain
+from itertools import chain, islice, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +32,7 @@ RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 NONE = np.int32(2**31 - 1)
 LONGEST_ROW = 128  # bytes; longer pieces are merged with a heap, since a row takes a round per merge
 TOGETHER = 500_000  # pieces of several texts that are encoded at once
+ROWS_TOGETHER = 200  # texts that are decoded at once
 REMEMBERED = 600_000  # pieces whose tokens a worker keeps; it only saves work
 
 
@@ -70,11 +74,36 @@ def _without(rows: np.ndarray, at: np.ndarray) -> np.ndarray:
     return rows[keep].reshape(len(rows), rows.shape[1] - 1)
 
 
+def _places(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places of all elements of runs that start at ``starts``, run after run."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
+@dataclass
+class Runs:
+    """Runs of numbers in one flat array."""
+
+    flat: np.ndarray
+    sizes: np.ndarray
+
+    @cached_property
+    def starts(self) -> np.ndarray:
+        return np.cumsum(self.sizes) - self.sizes
+
+    def take(self, which: np.ndarray) -> np.ndarray:
+        """The chosen runs, joined."""
+        return self.flat[_places(self.starts[which], self.sizes[which])]
+
+    def __add__(self, more: Runs) -> Runs:
+        return Runs(np.concatenate([self.flat, more.flat]), np.concatenate([self.sizes, more.sizes]))
+
+
 class Vocabulary:
     """Token ids by rank.  Only the ranks travel to workers; lookup tables are built there."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
+        self.known = Runs(np.empty(0, np.int32), np.empty(0, np.int64))
 
     def __reduce__(self):
         return Vocabulary, (self.ranks,)
@@ -86,11 +115,12 @@ class Vocabulary:
             return cls({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
 
     @cached_property
-    def tokens(self) -> list[bytes]:
+    def tokens(self) -> Runs:
+        """The bytes of each token."""
         tokens = [b""] * (max(self.ranks.values()) + 1)
         for token, rank in self.ranks.items():
             tokens[rank] = token
-        return tokens
+        return Runs(np.frombuffer(b"".join(tokens), np.uint8), np.fromiter(map(len, tokens), np.int64))
 
     @cached_property
     def bytes_to_ids(self) -> np.ndarray:
@@ -108,50 +138,59 @@ class Vocabulary:
         return PairTable(np.array(pairs, np.int64), np.array(merged, np.int32))
 
     @cached_property
-    def known(self) -> dict[str, tuple[int, ...]]:
-        return {}
+    def seen(self) -> defaultdict[str, int]:
+        """Numbers of the pieces whose tokens are in ``known``, in the order they were first met."""
+        seen = defaultdict()
+        seen.default_factory = seen.__len__
+        return seen
 
-    def encode_pieces(self, pieces: Sequence[bytes]) -> list[tuple[int, ...]]:
+    def encode_pieces(self, pieces: Sequence[bytes]) -> Runs:
         """The tokens of each non-empty piece."""
-        out: list[tuple[int, ...]] = [()] * len(pieces)
-        buckets: dict[int, list[int]] = {}
-        for i, piece in enumerate(pieces):
-            if (rank := self.ranks.get(piece)) is not None:
-                out[i] = (rank,)
-            elif len(piece) > LONGEST_ROW:
-                out[i] = self._merge_long(piece)
-            else:
-                buckets.setdefault(-(-len(piece) // 4), []).append(i)
-        for rows in buckets.values():
-            for i, ids in zip(rows, self._merge_rows([pieces[i] for i in rows])):
-                out[i] = ids
+        lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        whole = np.fromiter(map(self.ranks.get, pieces, repeat(-1)), np.int32, len(pieces))
+        found = np.flatnonzero(whole >= 0)
+        parts = [(found, np.ones(len(found), np.int64), whole[found])]
+        for i in np.flatnonzero((whole < 0) & (lengths > LONGEST_ROW)).tolist():
+            ids = self._merge_long(pieces[i])
+            parts.append((np.array([i]), np.array([len(ids)]), np.array(ids, np.int32)))
+        rest = np.flatnonzero((whole < 0) & (lengths <= LONGEST_ROW))
+        bucket = (lengths[rest] + 3) // 4
+        for width in np.unique(bucket):
+            parts += self._merge_rows(pieces, rest[bucket == width])
+        sizes = np.zeros(len(pieces), np.int64)
+        for rows, size, _ in parts:
+            sizes[rows] = size
+        out = Runs(np.empty(sizes.sum(), np.int32), sizes)
+        for rows, size, ids in parts:
+            out.flat[_places(out.starts[rows], size)] = ids
         return out
 
-    def _merge_rows(self, pieces: list[bytes]) -> list[tuple[int, ...]]:
-        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+    def _merge_rows(self, pieces: Sequence[bytes], rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Merge the chosen pieces side by side; yield those that are finished, with their token counts and tokens."""
+        chosen = [pieces[i] for i in rows.tolist()]
+        sizes = np.fromiter(map(len, chosen), np.int64, len(chosen))
         inside = np.arange(sizes.max()) < sizes[:, None]
         ids = np.full(inside.shape, -1, np.int32)
-        ids[inside] = self.bytes_to_ids[np.frombuffer(b"".join(pieces), np.uint8)]
-        rows, out = np.arange(len(pieces)), [()] * len(pieces)
+        ids[inside] = self.bytes_to_ids[np.frombuffer(b"".join(chosen), np.uint8)]
         merged = self.pairs.find(ids[:, :-1], ids[:, 1:])
         while len(rows):
             at = merged.argmin(axis=1)  # the leftmost of equal ranks
             best = merged[np.arange(len(rows)), at]
-            for k in np.flatnonzero(best == NONE):
-                out[rows[k]] = tuple(ids[k][ids[k] >= 0].tolist())
-            on = np.flatnonzero(best != NONE)
-            rows, ids, merged, at = rows[on], ids[on], merged[on], at[on]
-            each = np.arange(len(on))
-            ids[each, at] = best[on]
+            on = best != NONE
+            if not on.all():
+                done = ids[~on]
+                yield rows[~on], (done >= 0).sum(axis=1), done[done >= 0]
+                rows, ids, merged, at, best = rows[on], ids[on], merged[on], at[on], best[on]
+            each = np.arange(len(rows))
+            ids[each, at] = best
             ids, merged = _without(ids, at + 1), _without(merged, at)
             if not merged.shape[1]:
-                merged = np.full((len(on), 1), NONE)
+                merged = np.full((len(rows), 1), NONE)
                 continue
             for left in (at - 1, at):  # only the pairs beside the new token have changed
                 inside = np.flatnonzero((left >= 0) & (left < merged.shape[1]))
                 i, j = each[inside], left[inside]
                 merged[i, j] = self.pairs.find(ids[i, j], ids[i, j + 1])
-        return out
 
     def _merge_long(self, piece: bytes) -> tuple[int, ...]:
         """The same merges in the same order, for one piece of any length."""
@@ -192,12 +231,16 @@ class Vocabulary:
         return out + self._encode_split(waiting)
 
     def _encode_split(self, texts: list[list[str]]) -> list[np.ndarray]:
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = [p for p in set(chain.from_iterable(texts)) if p not in self.known]
-        self.known.update(zip(new, self.encode_pieces([p.encode() for p in new])))
-        ids = self.known.__getitem__
-        return [np.fromiter(chain.from_iterable(map(ids, pieces)), np.int32) for pieces in texts]
+        if len(self.seen) > REMEMBERED:
+            self.seen.clear()
+            self.known = Runs(np.empty(0, np.int32), np.empty(0, np.int64))
+        counts = np.fromiter(map(len, texts), np.int64, len(texts))
+        old = len(self.seen)
+        pieces = np.fromiter(map(self.seen.__getitem__, chain.from_iterable(texts)), np.int64, counts.sum())
+        if len(self.seen) > old:
+            self.known += self.encode_pieces([p.encode() for p in islice(self.seen, old, None)])
+        ends = np.cumsum(np.r_[0, self.known.sizes[pieces]])[np.cumsum(counts)]
+        return np.split(self.known.take(pieces), ends[:-1]) if len(texts) else []
 
 
 def token_ids(text: Column, vocabulary: Vocabulary) -> Column:
@@ -222,8 +265,15 @@ def decoded_bytes(ids: Column, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("binary")
     def decode(rows: pa.Array) -> pa.Array:
-        token = shared.value.tokens.__getitem__
-        return pa.array([b"".join(map(token, r.values.to_pylist() if r.is_valid else ())) for r in rows], pa.binary())
+        tokens, parts, ends = shared.value.tokens, [], [np.zeros(1, np.int64)]
+        for start in range(0, len(rows), ROWS_TOGETHER):
+            some = rows.slice(start, ROWS_TOGETHER)
+            ids = some.flatten().to_numpy()
+            counts = pc.fill_null(pc.list_value_length(some), 0).to_numpy()
+            parts.append(tokens.take(ids).tobytes())
+            ends.append(ends[-1][-1] + np.cumsum(np.r_[0, tokens.sizes[ids]])[np.cumsum(counts)])
+        offsets = np.concatenate(ends).astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(offsets), pa.py_buffer(b"".join(parts))])
 
     return decode(ids)
 
