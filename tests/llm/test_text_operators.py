@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tillyield.llm import byte_pairs, chat, decontamination, fuzzy_lines, language, passage_quality, quality_rules
@@ -159,18 +160,18 @@ def test_near_lines_of_every_length_are_found(spark):
     assert found <= {i for ids in near.values() for i in ids}
 
 
-def test_line_fingerprints_are_the_smallest_hashes_of_all_grams(spark):
+def test_line_blocks_add_up_the_hashes_of_their_words(spark):
     pick = random.Random(2)
-    lines = ["ab", "seven77", *(" ".join(pick.choices(WORDS, k=k)) for k in (2, 12, 13, 7_000))]
+    lines = ["ab", "same same same", *(" ".join(pick.choices(WORDS, k=k)) for k in (12, 13, 7_000))]
     docs = spark.createDataFrame([(1, "\n".join(lines))], "doc_id bigint, text string")
-    marks = {(r["line_no"], r["gram"]): r for r in fuzzy_lines.line_fingerprints(docs).collect()}
-    assert set(marks) == {(i, g) for i, line in enumerate(lines) for g in (7, 4) if g == 7 or len(line) <= fuzzy_lines.SHORT}
-    grams = {key: {lines[key[0]][i : i + key[1]] for i in range(max(1, len(lines[key[0]]) - key[1] + 1))} for key in marks}
-    texts = spark.createDataFrame([(g,) for g in set().union(*grams.values())], "g string")
-    hashes = {r["g"]: r["h"] for r in texts.select("g", F.hash("g").alias("h")).collect()}
-    orders = [fuzzy_lines._order(i) for i in range(fuzzy_lines.ORDERS)]
-    for key, r in marks.items():
-        assert r["smallest"] == [min(hashes[g] ^ o for g in grams[key]) for o in orders]
+    marks = {r["line_no"]: r for r in fuzzy_lines.line_fingerprints(docs).collect()}
+    assert len(marks) == len(lines)
+    for i, line in enumerate(lines):
+        blocks = [0] * 32
+        for word in line.split():
+            digest = xxhash.xxh64_intdigest(word, seed=42)
+            blocks[digest % 32] += (digest >> 5) % 2**32 + 2**36
+        assert (marks[i]["words"], marks[i]["size"], marks[i]["blocks"]) == (len(line.split()), len(line), blocks)
 
 
 def test_chat_events_fold_into_final_messages(spark):
