@@ -160,6 +160,17 @@ def test_near_lines_of_every_length_are_found(spark):
     assert found <= {i for ids in near.values() for i in ids}
 
 
+def test_finding_repeated_lines_stores_little_more_than_the_lines(spark):
+    def stored() -> int:
+        root = spark.conf.get("spark.checkpoint.dir").removeprefix("file:")
+        return sum(os.path.getsize(os.path.join(at, f)) for at, _, files in os.walk(root) for f in files)
+
+    lines, before = [prose(5_000 + i, 9) for i in range(4_000)], stored()
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id bigint, text string")
+    assert fuzzy_lines.repeated_lines(docs).count() == 0
+    assert stored() - before < 2 * sum(map(len, lines))
+
+
 def test_line_blocks_add_up_the_hashes_of_their_words(spark):
     pick = random.Random(2)
     lines = ["ab", "same same same", *(" ".join(pick.choices(WORDS, k=k)) for k in (12, 13, 7_000))]
@@ -224,6 +235,13 @@ def test_language_labels_words_of_mixed_lines():
     assert [len(p) for p in by_word[1:]] == [0, 0]
 
 
+def test_texts_are_labelled_as_they_are_asked_for():
+    model = language.train(["the river", "der Fluss"] * 20, np.array(["en", "de"] * 20))
+    read = []
+    texts = (read.append(i) or "the river " * 20_000 for i in range(10))
+    assert len(next(model.label_each(texts))) == 40_000 and len(read) < 4
+
+
 def test_language_model_learns_from_the_end_of_long_texts():
     english, german, late = "the river and the stone", "der Fluss und das Haus", {"en": "quickly", "de": "zwölfmal"}
     texts = ["\n".join([english] * 100 + [late["en"]] * 20), "\n".join([german] * 100 + [late["de"]] * 20)] * 20

@@ -8,6 +8,7 @@ probability of every language.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache
 
@@ -119,22 +120,30 @@ class LanguageModel:
             chars += self.weights[f]
         return words.sum_by_word(chars) + self.lexicon[words.lexicon]
 
-    def label(self, texts: list[str]) -> list[np.ndarray]:
+    def label(self, texts: Iterable[str]) -> list[np.ndarray]:
         """For each text, a row per word with its probability of every language; none if no language is known."""
+        return list(self.label_each(texts))
+
+    def label_each(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
+        """As ``label``, text by text, so that the rows of only a few texts are held at once."""
         if not self.languages:
-            return [np.empty((0, 0), np.float32)] * len(texts)
-        out, group, size = [], [], 0
-        for text in [*texts, None]:
-            if text is None or size > TOGETHER:
-                words = Words.of(group)
-                sizes = np.unique(words.chain, return_counts=True)[1]
-                by_word = forward_backward(self.scores(words), self.moves, sizes)[0]
-                out += np.split(by_word, np.searchsorted(words.text, np.arange(1, len(group)))) if group else []
+            yield from (np.empty((0, 0), np.float32) for _ in texts)
+            return
+        group, size = [], 0
+        for text in texts:
+            if size + len(text) > TOGETHER and group:
+                yield from self._label_together(group)
                 group, size = [], 0
-            if text is not None:
-                group.append(text)
-                size += len(text)
-        return out
+            group.append(text)
+            size += len(text)
+        if group:
+            yield from self._label_together(group)
+
+    def _label_together(self, texts: list[str]) -> list[np.ndarray]:
+        words = Words.of(texts)
+        sizes = np.unique(words.chain, return_counts=True)[1]
+        by_word = forward_backward(self.scores(words), self.moves, sizes)[0]
+        return np.split(by_word, np.searchsorted(words.text, np.arange(1, len(texts))))
 
 
 def _batches(lines: list[tuple[str, int]]) -> list[list[tuple[str, int]]]:
@@ -218,7 +227,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
 
     @F.pandas_udf("name string, share double, runs array<struct<name: string, first: int, words: int>>")
     def language(texts: pd.Series) -> pd.DataFrame:
-        rows = [describe(p) for p in shared.value.label(texts.tolist())]
+        rows = [describe(p) for p in shared.value.label_each(texts)]
         return pd.DataFrame(rows, columns=["name", "share", "runs"])
 
     return docs.withColumn("language", language(F.coalesce(text_col, F.lit(""))))
