@@ -5,9 +5,10 @@ from decimal import Decimal
 import pytest
 
 from tests.helpers import rows_of
+from tillyield.operators import facts
 from tillyield.plans import assortment, exports, kpis, loading, members, models, streams
 from tillyield.sources.csv_format import WRITE_OPTIONS
-from tillyield.sources.raw import SourceFolder, read_raw
+from tillyield.sources.raw import RetailTables, SourceFolder, read_raw
 from tillyield.sources.schemas import RAW_SCHEMAS
 
 # A made-up chain: a coupon beside a real product of a similar name, missing discounts, two equal
@@ -150,3 +151,15 @@ def test_streams_read_csv_deliveries(spark, chain):
     late = streams.stream_late_arrivals(spark, chain).agg({"receipts": "sum"}).first()[0]
     revenue = streams.stream_store_day_revenue(spark, chain).agg({"net_revenue": "sum"}).first()[0]
     assert late == 10 and revenue == Decimal("1681.20")
+
+
+def test_receipts_of_large_exports_get_more_partitions(spark, sf_small, monkeypatch):
+    def folded() -> tuple[int, list]:
+        sales = RetailTables(spark, sf_small).sales
+        return sales.rdd.getNumPartitions(), sorted(sales.select("order_id", "line_no", "net_revenue").collect())
+
+    few, rows = folded()
+    monkeypatch.setattr(facts, "LINES_PER_TASK", 500)
+    many, same = folded()
+    assert few <= 4 < RetailTables(spark, sf_small).lines.count() / 500 <= many
+    assert same == rows

@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillyield.functions.text import trim_edges
-from tillyield.operators.facts import SALES_LINES_SQL, current_headers, distinct_lines, sales_from_current
+from tillyield.operators.facts import (
+    SALES_LINES_SQL,
+    current_headers,
+    distinct_lines,
+    receipt_partitions,
+    sales_from_current,
+)
 from tillyield.operators.measures import MONEY_SUM, UNITS_SUM
 from tillyield.sources.raw import RetailTables
 
@@ -42,9 +48,9 @@ def discount_control_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def _timed_sales(t: RetailTables) -> DataFrame:
     """The sales lines with their receipt's time."""
-    return sales_from_current(
-        current_headers(t.orders), distinct_lines(t.lines), t.products, t.stores, t.span, header_columns=("order_ts",)
-    )
+    partitions = receipt_partitions(t.lines)
+    headers, lines = current_headers(t.orders, partitions=partitions), distinct_lines(t.lines, partitions)
+    return sales_from_current(headers, lines, t.products, t.stores, t.span, header_columns=("order_ts",))
 
 
 def refund_audit(spark: SparkSession, folder: str) -> DataFrame:
