@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, StringType, StructField, TimestampNTZType
 
-from tillyield.operators.facts import current_headers, distinct_lines
+from tillyield.operators.facts import by_receipt, current_headers, distinct_lines, receipt_partitions
 from tillyield.span import DEFAULT_SPAN, TradingSpan
 
 HEADER_REASONS = ("date_out_of_span", "unknown_store", "unknown_member")
@@ -101,13 +101,16 @@ def relationship_report(
     members: DataFrame,
 ) -> DataFrame:
     """Duplicate parents and orphan children of the six one-to-many relationships."""
+    partitions = receipt_partitions(lines)
+    if partitions:
+        orders = by_receipt(orders, partitions)
     versions = (
         orders.groupBy("order_id")
         .agg(F.count_distinct("uploaded_at").alias("v"))
         .agg(F.count_if(F.col("v") > 1).alias("duplicate_parents"))
     )
-    uniq_lines = distinct_lines(lines)
-    headers = current_headers(orders)
+    uniq_lines = distinct_lines(lines, partitions)
+    headers = current_headers(orders, partitions=partitions)
     checks = [
         relationship("line->order", versions, orders, uniq_lines, "order_id"),
         relationship("line->product", _repeated_keys(products, "product_id"), products, uniq_lines, "product_id"),
