@@ -27,7 +27,7 @@ from tillyield.sources.storage import ensure_checkpoint_dir, fresh_path
 
 BREAKS = b".,;:!?\n\x0b\x0c\r"  # no phrase goes across these
 PLAIN = bytes(ord(".") if i in BREAKS else ord(" ") if i == 9 else i for i in range(256))
-SHARD_WORDS = 4_000_000
+SHARD_WORDS = 2_000_000  # a task's memory grows with them
 TEXT_STEP = 1 << 20  # bytes of a text that are split into words at once
 FILTER_SIZE = 1 << 20  # n-grams of all shards that one merge works on, about
 TALLY = "shard bigint, lang string, words array<binary>, counts array<bigint>, pairs binary, triples binary, size bigint"
