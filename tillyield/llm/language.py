@@ -131,7 +131,7 @@ class LanguageModel:
             return
         group, size = [], 0
         for text in texts:
-            if size + len(text) > TOGETHER and group:
+            if size > TOGETHER:
                 yield from self._label_together(group)
                 group, size = [], 0
             group.append(text)
