@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -90,6 +91,25 @@ def test_repeated_passages_match_brute_force(docs, rows):
     assert {i: (*r[:3], bytes(r[3])) for i, r in got.items()} == expected
 
 
+def test_repeated_passages_in_monotonous_texts(spark):
+    texts = ["a" * 60, "a" * 70, "b" + "a" * 49, "a" * 50 + "\0" * 60, "", "\0" * 50, "c" * 49, "c" * 49]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r["doc_id"]: tuple(r)[1:4] for r in repeated_passages.remove_repeated_passages(docs).collect()}
+    removed = [(0, 0), (70, 1), (0, 0), (50, 1), (0, 0), (50, 1), (0, 0), (0, 0)]
+    assert got == {i: (len(t), *removed[i]) for i, t in enumerate(texts)}
+
+
+def test_only_passages_that_differ_around_their_anchors_are_sorted():
+    def compared(texts: list[str]) -> int:
+        docs = pa.RecordBatch.from_pydict({"doc_id": range(len(texts)), "text": [t.encode() for t in texts]})
+        places = pa.Table.from_batches(repeated_passages._anchor_rows([docs])).sort_by("anchor")
+        return sum(len(b) - b["anchor"].null_count for b in repeated_passages._shared(places.to_batches()))
+
+    text = prose(7, 200)
+    assert compared([text] * 9) == 0
+    assert 0 < compared([text, *[text[:600] + str(i) + text[600:] for i in range(9)]]) < 120
+
+
 def test_tokens_match_the_reference_encoder_and_decode_to_the_text(docs, rows):
     import tiktoken
 

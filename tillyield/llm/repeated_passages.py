@@ -1,12 +1,11 @@
-"""Removing long passages that an earlier document already holds, found with merged suffix orders.
+"""Removing long passages that an earlier document already holds, found with sorted suffixes.
 
 Two equal 50-byte strings also agree on the lowest-hashed 16-byte strings
-inside them, their anchors.  Documents are therefore cut into short contexts
-around the anchors that several documents share, and contexts of one anchor meet
-in one partition.  There, shards of contexts are suffix-sorted into
-Burrows-Wheeler transforms, and the transforms are merged by refining their
-interleaving a character at a time: after 50 rounds, suffixes that were never
-told apart share 50 bytes.
+inside them, their anchors.  So only suffixes that start at an anchor are sorted,
+and those of one anchor meet in one partition.  Most contexts there are
+whole copies, which a hash tells.  For the others, one suffix array orders what
+follows the anchor and another what precedes it, read backwards.  Neighbours'
+common prefixes in both tell which 50-byte strings around the anchor are equal.
 """
 
 from __future__ import annotations
@@ -14,17 +13,20 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillyield.llm.tables import read_table
-from tillyield.sources.storage import ensure_checkpoint_dir
+from tillyield.sources.storage import fresh_path
+from tillyield.sources.tables import write_table
 
 LENGTH = 50  # bytes of the shortest passage that counts
 ANCHOR = 16  # bytes
-SHARD = 1 << 20  # bytes of contexts whose suffixes are sorted together
-MERGED = 1 << 23  # bytes of contexts, at least, that are merged at once
+BEFORE = LENGTH - ANCHOR  # bytes before an anchor that a string with it can cover
+TEXTS = 1 << 18  # bytes of texts, about, that are worked on at once
+ROWS = 1 << 18  # anchors, at least, that are compared at once
+MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _slide(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -37,202 +39,227 @@ def _slide(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return values
 
 
-def anchors(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes of the 16-byte strings that are lowest in some 50-byte string around them."""
+def _mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    out = a * MIX + (b ^ (b >> np.uint64(31)))
+    return out ^ (out >> np.uint64(29))
+
+
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Runs of rows with the bytes of their ``text`` joined, and where each text begins and the last one ends."""
+    for batch in batches:
+        texts = batch["text"].cast(pa.large_binary())
+        cuts = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+        if not len(texts):
+            continue
+        data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
+        part = (cuts[:-1] - cuts[0]) // TEXTS
+        firsts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]]).tolist()
+        for first, last in zip(firsts, [*firsts[1:], len(texts)]):
+            yield batch.slice(first, last - first), data[cuts[first] : cuts[last]], cuts[first : last + 1] - cuts[first]
+
+
+def anchors(data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places of the 16-byte strings that are lowest in some 50-byte string of one text.
+
+    Returns their positions in the joined texts, their hashes, and hashes of all
+    bytes of the text that a 50-byte string with them can cover.
+    """
     if len(data) < LENGTH:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
-    hashes = np.frombuffer(data, np.uint8).astype(np.uint64) + np.uint64(1)
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
+    hashes = data.astype(np.uint64) + np.uint64(1)
     for step in (1, 2, 4, 8):
-        hashes = hashes[:-step] * np.uint64(0x9E3779B97F4A7C15) + (hashes[step:] ^ (hashes[step:] >> np.uint64(31)))
-        hashes ^= hashes >> np.uint64(29)
-    width = LENGTH - ANCHOR + 1
-    lowest = _slide(hashes, width, np.minimum)
-    edge = np.zeros(width - 1, np.uint64)
-    at = np.flatnonzero(_slide(np.concatenate([edge, lowest, edge]), width, np.maximum) == hashes)
-    return at, hashes[at].view(np.int64)
-
-
-def _anchor_rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for frame in frames:
-        for first in range(0, len(frame), 200):
-            part = frame.iloc[first : first + 200]
-            found = [anchors(bytes(t)) for t in part["text"]]
-            yield pd.DataFrame(
-                {
-                    "anchor": np.concatenate([h for _, h in found]),
-                    "doc_id": np.repeat(part["doc_id"].to_numpy(np.int64), [len(at) for at, _ in found]),
-                    "at": np.concatenate([at for at, _ in found]),
-                }
-            )
-
-
-def _shared(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Keep a partition's anchors that several documents hold."""
-    parts = [f for f in frames if len(f)]
-    if not parts:
-        return
-    anchor, doc, at = (np.concatenate([p[c].to_numpy() for p in parts]) for c in ("anchor", "doc_id", "at"))
-    order = np.argsort(anchor)
-    anchor, doc, at = anchor[order], doc[order], at[order]
-    starts = np.flatnonzero(np.r_[True, anchor[1:] != anchor[:-1]])
-    several = np.minimum.reduceat(doc, starts) < np.maximum.reduceat(doc, starts)
-    keep = np.repeat(several, np.diff(np.r_[starts, len(anchor)]))
-    yield pd.DataFrame({"anchor": anchor[keep], "doc_id": doc[keep], "at": at[keep]})
-
-
-def _contexts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The bytes around each shared anchor that a 50-byte string with it can cover."""
-    before = LENGTH - ANCHOR
-    for frame in frames:
-        for doc, text, found in zip(frame["doc_id"], frame["text"], frame["found"]):
-            data = bytes(text)
-            rows = [(f["anchor"], doc, max(0, f["at"] - before), data[max(0, f["at"] - before) : f["at"] + LENGTH]) for f in found]
-            yield pd.DataFrame(rows, columns=["anchor", "doc_id", "start", "context"])
-
-
-def shard_transform(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sort all rotations of the strings, each closed by a 0.
-
-    Returns, in sorted order, the position of each rotation in the joined
-    strings, the character before it (the Burrows-Wheeler transform) and the
-    rank of the rotation that starts there.  Bytes are raised by one above the 0.
-    """
-    sizes = np.fromiter(map(len, strings), np.int64, len(strings)) + 1
-    ends = np.cumsum(sizes)
-    text = np.zeros(ends[-1], np.int64)
-    inside = np.ones(ends[-1], bool)
-    inside[ends - 1] = False
-    text[inside] = np.frombuffer(b"".join(strings), np.uint8).astype(np.int64) + 1
-    string = np.repeat(np.arange(len(strings)), sizes)
-    base, size = (ends - sizes)[string], sizes[string]
-    place = np.arange(len(text)) - base
-    rank, step = text, 1
-    while True:
-        ahead = rank[base + (place + step) % size]
-        key = rank * (len(text) + 257) + ahead
-        order = np.argsort(key, kind="stable")
-        changed = np.r_[False, key[order[1:]] != key[order[:-1]]]
-        rank = np.empty(len(text), np.int64)
-        rank[order] = np.cumsum(changed)
-        step *= 2
-        if step >= 2 * sizes.max() or changed.sum() == len(text) - 1:
-            break
-    previous = base + (place - 1) % size
-    ranked = np.empty(len(text), np.int64)
-    ranked[order] = np.arange(len(text))
-    return order, text[previous[order]].astype(np.uint16), ranked[previous[order]]
-
-
-def merge_transforms(shards: list[tuple[np.ndarray, np.ndarray, np.ndarray]], rounds: int) -> tuple[np.ndarray, np.ndarray]:
-    """Interleave sorted shards by the first ``rounds`` characters of their rotations.
-
-    Each round sorts by the preceding characters, stably, and steps back by one:
-    what was in order by k characters then is by k + 1.  Returns the merged order,
-    as numbers of the shards' rotations one shard after another, and whether each
-    has fewer than ``rounds`` characters in common with the one before it.
-    """
-    offsets = np.cumsum([0, *(len(order) for order, _, _ in shards)])
-    before = np.concatenate([b for _, b, _ in shards])
-    back = np.concatenate([rank + o for (_, _, rank), o in zip(shards, offsets)])
-    merged, new = np.arange(offsets[-1]), np.zeros(offsets[-1], bool)
-    for _ in range(rounds):
-        group = np.cumsum(new)
-        char = before[merged]
-        order = np.argsort(char, kind="stable")
-        char, group = char[order], group[order]
-        merged = back[merged[order]]
-        new = np.r_[False, (char[1:] != char[:-1]) | (group[1:] != group[:-1])]
+        hashes = _mixed(hashes[:-step], hashes[step:])
+    hashes |= np.uint64(1)  # 0 marks strings that cross texts
+    lowest = _slide(hashes, BEFORE + 1, np.minimum)
+    crossing = (cuts[1:-1, None] - np.arange(1, LENGTH)).ravel()
+    lowest[crossing[(crossing >= 0) & (crossing < len(lowest))]] = 0
+    edge = np.zeros(BEFORE, np.uint64)
+    at = np.flatnonzero(_slide(np.concatenate([edge, lowest, edge]), BEFORE + 1, np.maximum) == hashes)
+    text = np.searchsorted(cuts, at, "right")
+    start, end = np.maximum(cuts[text - 1], at - BEFORE), np.minimum(cuts[text], at + LENGTH)
+    context = ((end - start) * LENGTH + at - start).astype(np.uint64)
+    for block in (start, start + ANCHOR, start + 2 * ANCHOR, end - 3 * ANCHOR, end - 2 * ANCHOR, end - ANCHOR):
+        context = _mixed(context, hashes[block])
+    return at, hashes[at].view(np.int64), context.view(np.int64)
+
+
+def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows, data, cuts in _parts(batches):
+        at, anchor, context = anchors(data, cuts)
+        text = np.searchsorted(cuts, at, "right") - 1
+        doc = rows["doc_id"].to_numpy()[text]
+        place = (at - cuts[text]).astype(np.int32)
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in (anchor, context, doc, place)], ["anchor", "context", "doc_id", "at"])
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Join batches that come sorted by ``anchor`` into larger tables that split no anchor."""
+    held, size, enough = [], 0, ROWS
+    for batch in batches:
+        held.append(batch)
+        size += len(batch)
+        if size >= enough:
+            table = pa.Table.from_batches(held)
+            anchor = table["anchor"].to_numpy()
+            closed = int(np.searchsorted(anchor, anchor[-1]))
+            if closed:
+                yield table.slice(0, closed)
+            held, size = table.slice(closed).to_batches(), size - closed
+            enough = max(ROWS, 2 * size)
+    if size:
+        yield pa.Table.from_batches(held)
+
+
+def _starts(*keys: np.ndarray) -> np.ndarray:
+    """Where a run of equal keys starts."""
+    new = np.zeros(len(keys[0]), bool)
     new[:1] = True
-    return merged, new
-
-
-def earliest_documents(strings: list[bytes], docs: np.ndarray) -> list[np.ndarray]:
-    """For each string, the smallest document of all equal 50-byte strings from each of its positions."""
-    shards, firsts, size, first = [], [], 0, 0
-    for i, s in enumerate(strings):
-        size += len(s) + 1
-        if size >= SHARD or i == len(strings) - 1:
-            shards.append(shard_transform(strings[first : i + 1]))
-            firsts.append(first)
-            size, first = 0, i + 1
-    merged, new = merge_transforms(shards, LENGTH)
-    lengths = np.fromiter(map(len, strings), np.int64, len(strings)) + 1
-    ends = np.cumsum(lengths)
-    begins = ends - lengths
-    position = np.concatenate([order + begins[f] for (order, _, _), f in zip(shards, firsts)])[merged]
-    string = np.repeat(np.arange(len(strings)), lengths)
-    whole = ends[string[position]] - 1 - position >= LENGTH
-    holder = np.where(whole, docs[string[position]], np.iinfo(np.int64).max)
-    starts = np.flatnonzero(new)
-    least = np.repeat(np.minimum.reduceat(holder, starts), np.diff(np.r_[starts, len(new)]))
-    earliest = np.empty(len(position), np.int64)
-    earliest[position] = least
-    return [earliest[b : max(b, e - LENGTH)] for b, e in zip(begins, ends)]
-
-
-def _repeats(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Spans of documents that an earlier one holds; contexts come sorted by anchor, so few are held at once."""
-    held, size = [], 0
-
-    def spans(rows: pd.DataFrame) -> pd.DataFrame:
-        copies = rows.groupby("context", sort=False)
-        strings = list(copies.groups)
-        earliest = earliest_documents(strings, copies["doc_id"].min().loc[strings].to_numpy(np.int64))
-        kind = rows["context"].map({s: i for i, s in enumerate(strings)})
-        out = []
-        for doc, start, k in zip(rows["doc_id"], rows["start"], kind):
-            hit = np.flatnonzero(earliest[k] < doc)
-            if len(hit):
-                first = hit[np.r_[True, np.diff(hit) > 1]]
-                last = hit[np.r_[np.diff(hit) > 1, True]]
-                out += [(doc, start + a, start + b + LENGTH) for a, b in zip(first.tolist(), last.tolist())]
-        return pd.DataFrame(out, columns=["doc_id", "start", "end"], dtype=np.int64)
-
-    for frame in frames:
-        if held and size >= MERGED:
-            last = held[-1]["anchor"].iloc[-1]
-            rows = pd.concat(held)
-            closed = rows["anchor"] != last
-            if closed.any():
-                yield spans(rows[closed])
-                held = [rows[~closed]]
-                size = int(held[0]["context"].map(len).sum())
-        if len(frame):
-            held.append(frame)
-            size += int(frame["context"].map(len).sum())
-    if held:
-        yield spans(pd.concat(held))
+    for key in keys:
+        new[1:] |= key[1:] != key[:-1]
+    return np.flatnonzero(new)
+
+
+def _over_runs(starts: np.ndarray, values: np.ndarray, pick: np.ufunc) -> np.ndarray:
+    """``pick`` over each run, for each of its rows."""
+    return np.repeat(pick.reduceat(values, starts), np.diff(np.r_[starts, len(values)])) if len(values) else values
+
+
+def _in_several(anchor: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Whether several documents hold the anchor; equal anchors are neighbours."""
+    starts = _starts(anchor)
+    return _over_runs(starts, doc, np.minimum) < _over_runs(starts, doc, np.maximum)
+
+
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Anchors whose whole context an earlier document holds (``anchor`` is NULL), and those whose contexts must be compared."""
+    for table in _whole_groups(batches):
+        anchor, context, doc, at = (table[c].to_numpy() for c in ("anchor", "context", "doc_id", "at"))
+        keep = _in_several(anchor, doc)
+        anchor, context, doc, at = anchor[keep], context[keep], doc[keep], at[keep]
+        order = np.lexsort((context, anchor))
+        anchor, context, doc, at = anchor[order], context[order], doc[order], at[order]
+        copied = _over_runs(_starts(anchor, context), doc, np.minimum) < doc
+        open_ = np.flatnonzero(~copied)
+        open_ = open_[_in_several(anchor[open_], doc[open_])]
+        chosen = np.concatenate([np.flatnonzero(copied), open_])
+        whole = np.arange(len(chosen)) < copied.sum()
+        columns = [pa.array(anchor[chosen], mask=whole), pa.array(doc[chosen]), pa.array(at[chosen])]
+        yield pa.RecordBatch.from_arrays(columns, ["anchor", "doc_id", "at"])
+
+
+def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes around each chosen anchor; ``before`` and ``after`` count those that belong to its text."""
+    for rows, data, cuts in _parts(batches):
+        found = rows["found"]
+        text = np.repeat(np.arange(len(rows)), found.value_lengths().to_numpy())
+        anchor, at = (c.to_numpy() for c in found.flatten().flatten())
+        inside = at < np.diff(cuts)[text]  # rows that share an id may differ in length
+        text, anchor, at = text[inside], anchor[inside], at[inside]
+        around = np.concatenate([np.zeros(BEFORE, np.uint8), data, np.zeros(LENGTH, np.uint8)])
+        context = np.lib.stride_tricks.sliding_window_view(around, BEFORE + LENGTH)[cuts[text] + at]
+        ends = np.arange(len(at) + 1, dtype=np.int32) * np.int32(BEFORE + LENGTH)
+        columns = [
+            pa.array(anchor),
+            pa.array(rows["doc_id"].to_numpy()[text]),
+            pa.array(at),
+            pa.array(np.minimum(at, BEFORE).astype(np.int32)),
+            pa.array(np.minimum(np.diff(cuts)[text] - at, LENGTH).astype(np.int32)),
+            pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(ends), pa.py_buffer(context.tobytes())]),
+        ]
+        yield pa.RecordBatch.from_arrays(columns, ["anchor", "doc_id", "at", "before", "after", "context"])
+
+
+def suffix_array(suffixes: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sort the rows of a byte matrix within their groups.
+
+    Returns the order and the number of bytes each row there has in common with the
+    one before it, -1 where a group begins.
+    """
+    padded = np.zeros((len(suffixes), -(-suffixes.shape[1] // 8) * 8), np.uint8)
+    padded[:, : suffixes.shape[1]] = suffixes
+    order = np.lexsort((*padded.view(">u8").astype(np.uint64).T[::-1], group))
+    ranked, group = suffixes[order], group[order]
+    differs = ranked[1:] != ranked[:-1]
+    common = np.where(differs.any(axis=1), differs.argmax(axis=1), suffixes.shape[1])
+    return order, np.r_[-1, np.where(group[1:] == group[:-1], common, -1)]
+
+
+def earlier_strings(context: np.ndarray, anchor: np.ndarray, doc: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """Whether a smaller document holds the 50-byte string that starts 0, 1, 2... bytes before each anchor."""
+    hit = np.zeros((len(doc), BEFORE + 1), bool)
+    sides = []
+    for suffixes in (context[:, :BEFORE][:, ::-1], context[:, BEFORE:]):
+        order, common = suffix_array(suffixes, anchor)
+        most = np.empty(len(order), np.int64)
+        most[order] = np.maximum(common, np.r_[common[1:], -1])
+        sides.append((order, common, most))
+    for back in range(BEFORE + 1):
+        lengths = (back, LENGTH - back)
+        some = (before >= back) & (after >= LENGTH - back)
+        for (_, _, most), length in zip(sides, lengths):
+            some &= most >= length
+        rows = np.flatnonzero(some)
+        if not len(rows):
+            continue
+        key = np.zeros(len(rows), np.int64)
+        for (order, common, _), length in zip(sides, lengths):
+            equal = np.empty(len(order), np.int64)
+            equal[order] = np.cumsum(common < length)
+            key = key * (len(order) + 1) + equal[rows]
+        by_key = np.argsort(key)
+        rows = rows[by_key]
+        hit[rows, back] = _over_runs(_starts(key[by_key]), doc[rows], np.minimum) < doc[rows]
+    return hit
+
+
+def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Spans of documents that an earlier one holds."""
+    for table in _whole_groups(batches):
+        anchor, doc, at, before, after = (table[c].to_numpy() for c in ("anchor", "doc_id", "at", "before", "after"))
+        context = np.frombuffer(b"".join(table["context"].to_pylist()), np.uint8).reshape(len(doc), BEFORE + LENGTH)
+        hit = np.pad(earlier_strings(context, anchor, doc, before, after), ((0, 0), (1, 1))).astype(np.int8)
+        change = np.diff(hit, axis=1)
+        row, nearest = np.nonzero(change == 1)
+        farthest = np.nonzero(change == -1)[1] - 1
+        columns = [doc[row], (at[row] - farthest).astype(np.int32), (at[row] - nearest + LENGTH).astype(np.int32)]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "start", "end"])
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``start`` and ``end`` (bytes) of passages that a document with a smaller id holds too.
 
-    ``docs`` has ``doc_id`` and ``text`` (binary).  Spans of a document may overlap.
+    ``docs`` has ``doc_id`` and ``text`` (binary).  Spans of a document may
+    overlap, and the last may end behind the text.
     """
-    place = "anchor bigint, doc_id bigint, at bigint"
-    found = docs.mapInPandas(_anchor_rows, place).repartition("anchor").mapInPandas(_shared, place)
-    by_doc = found.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "at")).alias("found"))
-    contexts = docs.join(by_doc, "doc_id").mapInPandas(_contexts, "anchor bigint, doc_id bigint, start bigint, context binary")
-    met = contexts.repartition("anchor").sortWithinPartitions("anchor")
-    return met.mapInPandas(_repeats, "doc_id bigint, start bigint, end bigint")
-
-
-def _cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for frame in frames:
-        rows = []
-        for doc, text, spans in zip(frame["doc_id"], frame["text"], frame["spans"]):
-            data, kept, end, runs, removed = bytes(text), [], 0, 0, 0
-            for s in sorted((s["start"], s["end"]) for s in (spans if spans is not None else ())):
-                if s[0] > end or not runs:
-                    kept.append(data[end : s[0]])
-                    runs += 1
-                    removed += s[1] - s[0]
-                    end = s[1]
-                elif s[1] > end:
-                    removed += s[1] - end
-                    end = s[1]
-            rows.append((doc, len(data), removed, runs, b"".join([*kept, data[end:]])))
-        yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+    places = docs.mapInArrow(_anchor_rows, "anchor bigint, context bigint, doc_id bigint, at int")
+    met = places.repartition("anchor").sortWithinPartitions("anchor")
+    shared = write_table(met.mapInArrow(_shared, "anchor bigint, doc_id bigint, at int"), fresh_path(docs.sparkSession, "passages"))
+    whole = shared.where("anchor is null").selectExpr("doc_id", f"greatest(at - {BEFORE}, 0) as start", f"at + {LENGTH} as end")
+    by_doc = shared.where("anchor is not null").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "at")).alias("found"))
+    contexts = docs.join(by_doc, "doc_id").mapInArrow(
+        _contexts, "anchor bigint, doc_id bigint, at int, before int, after int, context binary"
+    )
+    compared = contexts.repartition("anchor").sortWithinPartitions("anchor")
+    return whole.unionByName(compared.mapInArrow(_repeats, "doc_id bigint, start int, end int"))
+
+
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows, data, cuts in _parts(batches):
+        spans = rows["spans"]
+        text = np.repeat(np.arange(len(rows)), spans.value_lengths().fill_null(0).to_numpy())
+        start, end = (np.minimum(cuts[text] + c.to_numpy(), cuts[text + 1]) for c in spans.flatten().flatten())
+        size = len(data) + 1
+        gone = np.cumsum(np.bincount(start, minlength=size) - np.bincount(end, minlength=size))[:-1] > 0
+        first = gone.copy()
+        first[1:] &= ~gone[:-1]
+        heads = cuts[:-1][np.diff(cuts) > 0]
+        first[heads] = gone[heads]
+        removed, runs = (np.diff(np.r_[0, np.cumsum(flags)][cuts]) for flags in (gone, first))
+        sizes = np.diff(cuts)
+        ends = np.r_[0, np.cumsum(sizes - removed)].astype(np.int32)
+        kept = pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(ends), pa.py_buffer(data[~gone].tobytes())])
+        columns = [rows["doc_id"], pa.array(sizes), pa.array(removed), pa.array(runs), kept]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -243,12 +270,11 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     with a NULL id are left out, rows that share an id count as one document's
     texts and may lose each other's spans; other columns are ignored.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.where("doc_id is not null").select(
         F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).cast("binary").alias("text")
     )
-    spans = repeated_spans(texts).distinct().groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    return texts.join(spans.checkpoint(), "doc_id", "left").mapInPandas(
+    spans = repeated_spans(texts).groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    return texts.join(spans, "doc_id", "left").mapInArrow(
         _cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
     )
 
