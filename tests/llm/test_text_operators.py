@@ -99,6 +99,19 @@ def test_repeated_passages_in_monotonous_texts(spark):
     assert got == {i: (len(t), *removed[i]) for i, t in enumerate(texts)}
 
 
+def test_contexts_that_differ_in_one_bit_have_different_hashes():
+    text = np.frombuffer(prose(8, 40).encode(), np.uint8)
+    texts = [text.copy() for _ in range(8 * len(text) + 1)]
+    for i, changed in enumerate(texts[1:]):
+        changed[i // 8] ^= 1 << i % 8
+    known = {}
+    for changed in texts:
+        for at, _, context in zip(*repeated_passages.anchors(changed, np.array([0, len(text)]))):
+            start = max(0, at - 34)
+            known.setdefault(context, set()).add((at - start, changed[start : at + 50].tobytes()))
+    assert len(known) > 1000 and all(len(same) == 1 for same in known.values())
+
+
 def test_only_passages_that_differ_around_their_anchors_are_sorted():
     def compared(texts: list[str]) -> int:
         docs = pa.RecordBatch.from_pydict({"doc_id": range(len(texts)), "text": [t.encode() for t in texts]})

@@ -26,7 +26,7 @@ ANCHOR = 16  # bytes
 BEFORE = LENGTH - ANCHOR  # bytes before an anchor that a string with it can cover
 TEXTS = 1 << 18  # bytes of texts, about, that are worked on at once
 ROWS = 1 << 18  # anchors, at least, that are compared at once
-MIX = np.uint64(0x9E3779B97F4A7C15)
+MIX = 0x9E3779B97F4A7C15
 
 
 def _slide(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -39,9 +39,14 @@ def _slide(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return values
 
 
-def _mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    out = a * MIX + (b ^ (b >> np.uint64(31)))
-    return out ^ (out >> np.uint64(29))
+def _scrambled(values: np.ndarray) -> np.ndarray:
+    """Other 64-bit numbers, one for each, in which every bit depends on all bits (the finish of SplitMix64)."""
+    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return values ^ (values >> np.uint64(31))
+
+
+BYTES = _scrambled(np.arange(1, 257, dtype=np.uint64) * np.uint64(MIX))  # a random-looking number for each byte
 
 
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
@@ -66,20 +71,21 @@ def anchors(data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     """
     if len(data) < LENGTH:
         return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
-    hashes = data.astype(np.uint64) + np.uint64(1)
+    hashes = BYTES[data]
     for step in (1, 2, 4, 8):
-        hashes = _mixed(hashes[:-step], hashes[step:])
-    hashes |= np.uint64(1)  # 0 marks strings that cross texts
-    lowest = _slide(hashes, BEFORE + 1, np.minimum)
+        hashes = hashes[:-step] * np.uint64(pow(MIX, step, 1 << 64)) + hashes[step:]
+        hashes ^= hashes >> np.uint64(32)
+    height = hashes | np.uint64(1)  # 0 marks strings that cross texts
+    lowest = _slide(height, BEFORE + 1, np.minimum)
     crossing = (cuts[1:-1, None] - np.arange(1, LENGTH)).ravel()
     lowest[crossing[(crossing >= 0) & (crossing < len(lowest))]] = 0
     edge = np.zeros(BEFORE, np.uint64)
-    at = np.flatnonzero(_slide(np.concatenate([edge, lowest, edge]), BEFORE + 1, np.maximum) == hashes)
+    at = np.flatnonzero(_slide(np.concatenate([edge, lowest, edge]), BEFORE + 1, np.maximum) == height)
     text = np.searchsorted(cuts, at, "right")
     start, end = np.maximum(cuts[text - 1], at - BEFORE), np.minimum(cuts[text], at + LENGTH)
     context = ((end - start) * LENGTH + at - start).astype(np.uint64)
     for block in (start, start + ANCHOR, start + 2 * ANCHOR, end - 3 * ANCHOR, end - 2 * ANCHOR, end - ANCHOR):
-        context = _mixed(context, hashes[block])
+        context = _scrambled(context) + hashes[block]
     return at, hashes[at].view(np.int64), context.view(np.int64)
 
 
