@@ -95,6 +95,13 @@ def test_analyses_agree_on_a_written_sales_fact(spark, sf_small):
     assert exports.export_subject_results(spark, sf_small).count() == 6
 
 
+def test_a_written_sales_fact_is_folded_in_shares_of_constant_size(spark, chain, monkeypatch):
+    stored = loading.write_sales_fact(spark, chain)
+    lines = RetailTables(spark, stored).sales.count()
+    monkeypatch.setattr(facts, "LINES_PER_TASK", 1)
+    assert lines >= 7 and RetailTables(spark, stored).sales.rdd.getNumPartitions() == lines
+
+
 def test_streams_read_folders_of_part_files(spark, sf_small, scratch):
     for name in RAW_SCHEMAS:
         table = spark.read.parquet(f"{sf_small}/{name}.parquet")
