@@ -5,7 +5,7 @@ from decimal import Decimal
 import pytest
 
 from tests.helpers import rows_of
-from tillyield.operators import facts
+from tillyield.operators import facts, quality
 from tillyield.plans import assortment, exports, kpis, loading, members, models, streams
 from tillyield.sources.csv_format import WRITE_OPTIONS
 from tillyield.sources.raw import RetailTables, SourceFolder, read_raw
@@ -154,6 +154,16 @@ def test_a_delivery_is_loaded_and_profiled(spark, chain, scratch):
         loading.load_delivery(spark, chain)
 
 
+def test_many_different_values_are_counted_in_more_tasks(spark, monkeypatch):
+    table = spark.range(3000).selectExpr("id div 2 as a", "if(id % 3 = 0, null, cast(id % 5 as decimal(9, 2))) as b")
+    few = sorted(quality.column_profile(table, "t").collect())
+    monkeypatch.setattr(quality, "FOLDED_FIRST", 100)
+    monkeypatch.setattr(quality, "VALUES_PER_TASK", 100)
+    assert sorted(quality.column_profile(table, "t").collect()) == few
+    assert [r["distinct_count"] for r in few] == [1500, 5]
+    assert quality.different_values(table, "a", 1500).rdd.getNumPartitions() == 15
+
+
 def test_streams_read_csv_deliveries(spark, chain):
     late = streams.stream_late_arrivals(spark, chain).agg({"receipts": "sum"}).first()[0]
     revenue = streams.stream_store_day_revenue(spark, chain).agg({"net_revenue": "sum"}).first()[0]

@@ -7,6 +7,8 @@ have none, and they would all hash to one task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, StringType, StructField, TimestampNTZType
@@ -16,6 +18,8 @@ from tillyield.span import DEFAULT_SPAN, TradingSpan
 
 HEADER_REASONS = ("date_out_of_span", "unknown_store", "unknown_member")
 LINE_REASONS = ("missing_header", "unknown_product")
+VALUES_PER_TASK = 200_000  # different values that one task tells apart, about
+FOLDED_FIRST = 1_000_000  # different values up to which every task folds its own rows before they are shuffled
 
 
 def rejected_headers(
@@ -182,12 +186,25 @@ def duplicate_uploads(orders: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def different_values(table: DataFrame, column: str, about: int) -> DataFrame:
+    """Each value of ``column`` once, without NULL; ``about`` is an estimate of their number.
+
+    Many values are dealt to as many tasks as keep a task's share, and its memory, the same.
+    """
+    values = table.select(F.col(column).alias("value")).where("value is not null")
+    if about > FOLDED_FIRST:
+        usual = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        values = values.repartition(max(usual, -(-about // VALUES_PER_TASK)), "value")
+    return values.distinct()
+
+
 def column_profile(table: DataFrame, name: str) -> DataFrame:
     """One row per column of ``table`` with the figures that show whether it arrived whole.
 
     ``total`` is the sum of a decimal column, ``text_length`` the number of
     characters in a text column and ``latest`` the greatest value of a date or
-    timestamp column; each is NULL for other types.
+    timestamp column; each is NULL for other types.  Different values are counted
+    column by column, since a common aggregate would keep all columns' values at once.
     """
 
     def figures(field: StructField) -> Column:
@@ -204,10 +221,20 @@ def column_profile(table: DataFrame, name: str) -> DataFrame:
             F.lit(field.name).alias("column_name"),
             F.count(F.lit(1)).alias("row_count"),
             F.count_if(c.isNull()).alias("null_count"),
-            F.count_distinct(c).alias("distinct_count"),
             total.cast("decimal(38,3)").alias("total"),
             length.cast("bigint").alias("text_length"),
             latest.cast("timestamp_ntz").alias("latest"),
         )
 
-    return table.agg(F.array(*map(figures, table.schema)).alias("columns")).select(F.inline("columns"))
+    about = table.agg(*(F.approx_count_distinct(c).alias(c) for c in table.columns)).first()
+    counts = reduce(
+        DataFrame.unionByName,
+        (
+            different_values(table, c, about[c]).agg(F.lit(c).alias("column_name"), F.count(F.lit(1)).alias("distinct_count"))
+            for c in table.columns
+        ),
+    )
+    profile = table.agg(F.array(*map(figures, table.schema)).alias("columns")).select(F.inline("columns"))
+    return profile.join(F.broadcast(counts), "column_name").select(
+        "table_name", "column_name", "row_count", "null_count", "distinct_count", "total", "text_length", "latest"
+    )
