@@ -135,6 +135,15 @@ def test_tokens_match_the_reference_encoder_and_decode_to_the_text(docs, rows):
         assert bytes(r["back"]).decode() == rows[r["doc_id"]]
 
 
+def test_tokens_are_handed_back_for_a_few_texts_at_once(monkeypatch):
+    monkeypatch.setattr(byte_pairs, "TOGETHER", 100)
+    vocabulary = byte_pairs.Vocabulary.read(os.environ["TOKENIZER_DIR"])
+    texts = [prose(seed, 30) for seed in range(40)] + [None, ""]
+    groups = list(vocabulary.encode_groups(texts))
+    assert max(map(len, groups)) <= 4
+    assert [t.tolist() for group in groups for t in group] == [vocabulary.encode([t])[0].tolist() for t in texts]
+
+
 def test_benchmark_passages_are_found_and_their_documents_removed(spark, docs, rows):
     passage = " ".join(rows[8].split()[70:84])
     items = spark.createDataFrame(

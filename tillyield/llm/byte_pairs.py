@@ -31,9 +31,9 @@ RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
 NONE = np.int32(2**31 - 1)
 LONGEST_ROW = 128  # bytes; longer pieces are merged with a heap, since a row takes a round per merge
-TOGETHER = 500_000  # pieces of several texts that are encoded at once
+TOGETHER = 250_000  # pieces of several texts that are encoded at once
 ROWS_TOGETHER = 200  # texts that are decoded at once
-REMEMBERED = 600_000  # pieces whose tokens a worker keeps; it only saves work
+REMEMBERED = 300_000  # pieces whose tokens a worker keeps; it only saves work
 
 
 class PairTable:
@@ -220,15 +220,19 @@ class Vocabulary:
 
     def encode(self, texts: Iterable[str | None]) -> list[np.ndarray]:
         """The token ids of each text; NULL and empty texts have none."""
+        return list(chain.from_iterable(self.encode_groups(texts)))
+
+    def encode_groups(self, texts: Iterable[str | None]) -> Iterator[list[np.ndarray]]:
+        """As ``encode``, group by group, so that the tokens of only a few texts are held at once."""
         split = regex.compile(PATTERN).findall
-        out, waiting, size = [], [], 0
+        waiting, size = [], 0
         for text in texts:
             waiting.append(split(text or ""))
             size += len(waiting[-1])
             if size > TOGETHER:
-                out += self._encode_split(waiting)
+                yield self._encode_split(waiting)
                 waiting, size = [], 0
-        return out + self._encode_split(waiting)
+        yield self._encode_split(waiting)
 
     def _encode_split(self, texts: list[list[str]]) -> list[np.ndarray]:
         if len(self.seen) > REMEMBERED:
@@ -251,10 +255,11 @@ def token_ids(text: Column, vocabulary: Vocabulary) -> Column:
     shared = SparkSession.active().sparkContext.broadcast(vocabulary)
 
     @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        rows = shared.value.encode(t.as_py() for t in texts)
-        ends = np.cumsum([0, *map(len, rows)]).astype(np.int32)
-        return pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *rows]))
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for rows in shared.value.encode_groups(t.as_py() for t in texts):
+                ends = np.cumsum([0, *map(len, rows)]).astype(np.int32)
+                yield pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *rows]))
 
     return encode(text)
 

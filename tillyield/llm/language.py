@@ -23,6 +23,7 @@ from tillyield.llm.training import Adam, code_points, fit, fold, labelled_sample
 BITS = 17
 SIZES = (1, 2, 3, 4)  # characters; n-grams hold the blank on either side of a word, so they include its affixes
 TOGETHER = 300_000  # characters of several texts that are labelled at once
+ROWS_TOGETHER = 1_000  # texts whose languages are handed back at once
 SAMPLE_PER_LANGUAGE = 200  # labelled documents of each language that the model is fitted on
 STEP_CHARS = 400_000  # characters of shuffled lines that one training step works on
 PASSES = 4  # how often every line of the sample is seen at least
@@ -226,9 +227,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
         return names[share.argmax()], min(1.0, float(share.max())), runs
 
     @F.pandas_udf("name string, share double, runs array<struct<name: string, first: int, words: int>>")
-    def language(texts: pd.Series) -> pd.DataFrame:
-        rows = [describe(p) for p in shared.value.label_each(texts)]
-        return pd.DataFrame(rows, columns=["name", "share", "runs"])
+    def language(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            for start in range(0, len(texts), ROWS_TOGETHER):
+                rows = [describe(p) for p in shared.value.label_each(texts.iloc[start : start + ROWS_TOGETHER])]
+                yield pd.DataFrame(rows, columns=["name", "share", "runs"])
 
     return docs.withColumn("language", language(F.coalesce(text_col, F.lit(""))))
 
